@@ -62,28 +62,29 @@ def fold_snapshot(rows: DataFrame, rules: RuleSet, keys: list[str] = KEYS, extra
 
 
 def collect_levels(rows: DataFrame, keys: list[str] = KEYS, value: str = "display_value") -> DataFrame:
-    """Gather matched level rows into one array per key, sorted by
+    """Gather the matched levels of each key into one array, sorted by
     (rule_order, level_from, valid_to, value), repeats kept.
 
-    ``rows`` holds fetched rows (``fetched`` true, counted in ``n_values``),
-    matched rows (a set ``rule_order``) and placeholders (neither).
-
-    The array is the profile itself: its size is that of the station's own
-    launches in the band, not a share of the table.
+    Each fetched row carries ``matches`` (its matching rules, possibly empty);
+    placeholder rows have NULL ``observation_master_id`` and count for nothing.
+    ``n_values`` counts fetched rows, matched or not. The array is the profile
+    itself: its size is that of the station's own launches in the band.
     """
-    level = F.struct(
-        "rule_order",
-        "level_from",
-        "valid_to",
-        F.col(value).alias("value"),
-        "name",
-        "lat",
-        "lon",
+    per_row = F.transform(
+        F.coalesce(F.col("matches"), F.array()),
+        lambda m: F.struct(
+            m["rule_order"].alias("rule_order"),
+            F.col("level_from").alias("level_from"),
+            F.col("valid_to").alias("valid_to"),
+            F.col(value).alias("value"),
+            m["name"].alias("name"),
+            F.col("lat").alias("lat"),
+            F.col("lon").alias("lon"),
+        ),
     )
-    is_level = F.col("rule_order").isNotNull()
-    gathered = rows.groupBy(*keys).agg(
-        F.count(F.when(F.col("fetched"), F.lit(1))).alias("n_values"),
-        F.array_sort(F.collect_list(F.when(is_level, level))).alias("__levels"),
+    gathered = rows.withColumn("__levels", per_row).groupBy(*keys).agg(
+        F.count(F.when(F.col("observation_master_id").isNotNull(), F.lit(1))).alias("n_values"),
+        F.array_sort(F.flatten(F.collect_list("__levels"))).alias("__levels"),
     )
     reordered = F.transform(
         F.col("__levels"),

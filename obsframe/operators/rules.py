@@ -153,40 +153,44 @@ def _rule_struct_fields() -> list[str]:
     return ["rule_order", "name", *_EQUAL_FIELDS, "valid_from_delta_s", "valid_to_delta_s"]
 
 
-def match_first_rule(obs: DataFrame, rules: RuleSet) -> DataFrame:
-    """Add ``rule_order`` and ``name`` of the first rule, in rule order, that each row matches.
-
-    Rules are grouped per parameter into ordered arrays (a tiny table, broadcast)
-    and joined on parameter_id; the first match is picked with ``filter`` on the
-    array, so no shuffle is needed and unmatched rows are kept with NULLs.
-    """
-    spark = obs.sparkSession
-    per_parameter = (
+def _rules_per_parameter(spark, rules: RuleSet) -> DataFrame:
+    """Rules grouped per parameter into arrays ordered by rule_order (a tiny table)."""
+    return (
         rules.frame(spark)
         .groupBy("parameter_id")
         .agg(F.array_sort(F.collect_list(F.struct(*_rule_struct_fields()))).alias("__rules"))
     )
-    joined = obs.join(F.broadcast(per_parameter), "parameter_id", "left")
-    first = F.try_element_at(
-        F.filter(F.col("__rules"), lambda r: _rule_matches(r, lambda n: F.col(n))), F.lit(1)
-    )
-    return joined.withColumn("__rule", first).withColumns(
-        {"rule_order": F.col("__rule.rule_order"), "name": F.col("__rule.name")}
-    ).drop("__rules", "__rule")
 
 
-def match_all_rules(obs: DataFrame, rules: RuleSet) -> DataFrame:
-    """One row per (observation, matching rule); observations matching nothing drop out.
+def with_matching_rules(obs: DataFrame, rules: RuleSet, out: str = "matches") -> DataFrame:
+    """Add ``out``: the array of (rule_order, name) of every rule the row matches, in rule order.
 
-    A broadcast join on parameter_id with the rest of the test as residual
-    condition; the rule table is tiny and fixed by configuration.
+    The per-parameter rule arrays are broadcast and joined on parameter_id, and
+    the test runs as ``filter`` on the array, so the big side is never shuffled;
+    rows matching nothing get an empty array.
     """
-    spark = obs.sparkSession
-    r = F.broadcast(rules.frame(spark).select("parameter_id", F.struct(*_rule_struct_fields()).alias("__rule")))
-    joined = obs.join(r, "parameter_id")
-    return joined.filter(_rule_matches(F.col("__rule"), lambda n: F.col(n))).withColumns(
-        {"rule_order": F.col("__rule.rule_order"), "name": F.col("__rule.name")}
-    ).drop("__rule")
+    joined = obs.join(F.broadcast(_rules_per_parameter(obs.sparkSession, rules)), "parameter_id", "left")
+    hits = F.filter(F.coalesce(F.col("__rules"), F.array()), lambda r: _rule_matches(r, lambda n: F.col(n)))
+    pairs = F.transform(hits, lambda r: F.struct(r["rule_order"].alias("rule_order"), r["name"].alias("name")))
+    return joined.withColumn(out, pairs).drop("__rules")
+
+
+def match_first_rule(obs: DataFrame, rules: RuleSet) -> DataFrame:
+    """Add ``rule_order`` and ``name`` of the first rule, in rule order, that each row matches.
+
+    Unmatched rows are kept with NULLs.
+    """
+    m = with_matching_rules(obs, rules, "__matches")
+    first = F.try_element_at(F.col("__matches"), F.lit(1))
+    return m.withColumns({"rule_order": first["rule_order"], "name": first["name"]}).drop("__matches")
+
+
+def match_all_rules(obs: DataFrame, rules: RuleSet) -> DataFrame:
+    """One row per (observation, matching rule); observations matching nothing drop out."""
+    m = with_matching_rules(obs, rules, "__matches")
+    return m.withColumn("__m", F.explode("__matches")).withColumns(
+        {"rule_order": F.col("__m.rule_order"), "name": F.col("__m.name")}
+    ).drop("__matches", "__m")
 
 
 @dataclass(frozen=True)
