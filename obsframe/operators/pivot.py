@@ -23,8 +23,18 @@ KEYS = ["station_type", "station_key", "obs_time"]
 
 
 def first_order() -> Column:
+    """The header order; trailing fields only carry values of the chosen row."""
     return F.struct(
-        "data_version", "valid_to", "observation_master_id", "value", "automation_code", "lat", "lon"
+        "data_version",
+        "valid_to",
+        "observation_master_id",
+        "value",
+        "automation_code",
+        "lat",
+        "lon",
+        "store_time",
+        "sampling_s",
+        "offset_s",
     )
 
 

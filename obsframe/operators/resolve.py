@@ -51,11 +51,17 @@ def keep_valid_at_tick(values: DataFrame, identity_table: DataFrame, position: s
     A semi join: each value row is kept once, however many identity rows
     qualify, so positions shared by several identities never duplicate values.
     """
-    iv = checked_broadcast(validity_intervals(identity_table)).alias("iv")
+    iv = checked_broadcast(
+        validity_intervals(identity_table).select(
+            F.col("position_id").alias("__iv_position"),
+            F.col("validtime_from").alias("__iv_from"),
+            F.col("validtime_to").alias("__iv_to"),
+        )
+    )
     cond = (
-        (F.col(position) == F.col("iv.position_id"))
-        & (F.col("iv.validtime_from") <= F.col(tick))
-        & (F.col("iv.validtime_to") >= F.col(tick))
+        (values[position] == F.col("__iv_position"))
+        & (F.col("__iv_from") <= values[tick])
+        & (F.col("__iv_to") >= values[tick])
     )
     return values.join(iv, cond, "left_semi")
 
