@@ -160,13 +160,13 @@ def number_in_order(
 
 def key_bucket(station_type: Column, station_key: Column) -> Column:
     """Order-preserving bucket of a key: the WMO block for land, the first two characters otherwise."""
-    land_block = F.lpad(F.floor(F.try_cast(station_key, "bigint") / 1000).cast("string"), 12, "0")
+    land_block = F.lpad(F.floor(station_key.try_cast("bigint") / 1000).cast("string"), 12, "0")
     return F.when(station_type == WMO, land_block).otherwise(F.substring(station_key, 1, 2))
 
 
 def key_order(station_type: Column, station_key: Column) -> list[Column]:
     """Catalog order: land keys as numbers, other keys as strings by code point."""
-    return [F.try_cast(station_key, "bigint").asc_nulls_last(), F.encode(station_key, "UTF-8")]
+    return [station_key.try_cast("bigint").asc_nulls_last(), F.encode(station_key, "UTF-8")]
 
 
 def number_by_key(df: DataFrame, out: str, start: int = 1, partition_cols: list[str] | None = None) -> DataFrame:
