@@ -40,11 +40,13 @@ def sounding_profiles(
     selected_keys: DataFrame | None = None,
     include_silent: bool = True,
     units=DEFAULT_UNITS,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """Profiles of every land station at every requested time.
 
     ``selected_keys`` (station_key) limits the stations fetched; None fetches
-    all. Columns: station_key, obs_time, has_data, n_values, levels.
+    all. ``pairs`` (station_key, obs_time) restricts the result to those pairs.
+    Columns: station_key, obs_time, has_data, n_values, levels.
     """
     keys = checked_broadcast(selected_keys) if selected_keys is not None else None
     obs = fetch_sounding(sources, times, keys)
@@ -54,6 +56,8 @@ def sounding_profiles(
             F.lit(WMO).alias("station_type"), "station_key", times.explode()
         )
         rows = rows.unionByName(grid, allowMissingColumns=True)
+    if pairs is not None:
+        rows = rows.join(pairs.select("station_key", "obs_time"), ["station_key", "obs_time"], "left_semi")
     folded = collect_levels(rows)
     return folded.select(
         "station_key", "obs_time", (F.col("n_values") > 0).alias("has_data"), "n_values", "levels"

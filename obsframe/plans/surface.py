@@ -109,6 +109,7 @@ def surface_snapshot(
     include_silent: bool = True,
     with_coordinates: bool = True,
     units=DEFAULT_UNITS,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """Snapshot rows for every station of the given types at every requested time.
 
@@ -117,7 +118,9 @@ def surface_snapshot(
     ``selected_keys`` (station_type, station_key) limits which stations are
     fetched; with ``include_silent`` every catalog station still gets a row,
     unselected ones looking exactly like silent ones. Without it only stations
-    with fetched values appear.
+    with fetched values appear. ``pairs`` (station_type, station_key, obs_time)
+    restricts the fold to those pairs; its shuffle keys are the fold's, so the
+    restriction adds no exchange.
     """
     parts = []
     for st in station_types:
@@ -128,6 +131,8 @@ def surface_snapshot(
         if include_silent:
             grid = catalog_grid(sources, st, times, with_coordinates and st != SHIP)
             rows = rows.unionByName(grid, allowMissingColumns=True)
+        if pairs is not None:
+            rows = rows.join(pairs.filter(F.col("station_type") == st), ["station_type", "station_key", "obs_time"], "left_semi")
         extra = [F.min("cat_coord").alias("cat_coord")] if include_silent and with_coordinates and st != SHIP else []
         parts.append(_finish(fold_snapshot(rows, rules, extra=extra), st, rules))
     out = parts[0]
