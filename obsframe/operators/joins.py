@@ -1,27 +1,56 @@
-"""Join helpers: broadcast a side only when its size is checked."""
+"""Broadcasting a join side only behind a checked size bound.
+
+Fixed lookup tables (parameter, statistic, level codes) and rule or unit
+tables never grow with the store and are broadcast directly. Sides that do
+grow (series, station bridges, validity intervals, places, selections) are
+broadcast only when the table they derive from has at most ``max_rows`` rows;
+beyond that the join is left to a sort-merge join, whose skewed partitions
+adaptive execution splits.
+
+The check counts the base table once (the count stops after ``max_rows + 1``
+rows) and remembers the answer for that DataFrame, so a plan with several
+sides derived from the same table pays for one small job. Deriving a side by
+filtering, grouping, projecting or joining lookups on their unique keys never
+adds rows, so the base table's bound holds for the side too.
+
+A static estimate cannot replace the check here: without column statistics
+the planner estimates a join as the product of its inputs, so it would plan a
+shuffle of the value table before measuring the small side.
+"""
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension side may have and still be broadcast; beyond it the join
-# is left to a shuffle join (and to AQE, which re-checks sizes at run time).
+# Rows a growing side's base table may have and still be broadcast.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
+_checked: "weakref.WeakKeyDictionary[DataFrame, tuple[int, bool]]" = weakref.WeakKeyDictionary()
+
 
 def broadcast_max_rows(df: DataFrame) -> int:
     conf = df.sparkSession.conf.get("obsframe.broadcast.maxRows", None)
     return int(conf) if conf else DEFAULT_BROADCAST_MAX_ROWS
 
 
-def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; counted once per DataFrame and bound."""
+    known = _checked.get(df)
+    if known is None or known[0] != max_rows:
+        known = (max_rows, df.limit(max_rows + 1).count() <= max_rows)
+        _checked[df] = known
+    return known[1]
+
+
+def checked_broadcast(side: DataFrame, bounded_by: DataFrame | None = None, max_rows: int | None = None) -> DataFrame:
+    """``broadcast(side)`` when ``bounded_by`` (default: ``side``) has at most ``max_rows`` rows.
 
-    The count stops after ``max_rows + 1`` rows, so checking a large side
-    costs little. Use it for sides that grow with the store (station
-    bridges, series); fixed lookups can be broadcast directly.
+    ``bounded_by`` is the base table ``side`` derives from without adding rows.
+    Otherwise ``side`` is returned unhinted and joins by shuffle.
     """
-    limit = broadcast_max_rows(df) if max_rows is None else max_rows
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    base = side if bounded_by is None else bounded_by
+    limit = broadcast_max_rows(base) if max_rows is None else max_rows
+    return F.broadcast(side) if has_at_most(base, limit) else side

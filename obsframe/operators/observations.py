@@ -140,13 +140,13 @@ def fetch_land(sources: Sources, times: TimeGrid, keys: DataFrame | None = None)
     tick = F.col("time_tick")
     v = sources.stationary_observation_value.filter(F.col("real_time_store") & times.contains(tick))
     v = _with_valid_to(v).drop("real_time_store")
-    dim = checked_broadcast(series_dimension(sources, "stationary"))
+    dim = checked_broadcast(series_dimension(sources, "stationary"), sources.series_context)
     o = v.join(dim, "observation_master_id")
     o = keep_valid_at_tick(o, sources.wmo_station_identity, "provider_id", "time_tick")
     bridge = land_bridge(sources.wmo_station_identity)
     if keys is not None:
         bridge = bridge.join(keys.select("station_key"), "station_key", "left_semi")
-    b = checked_broadcast(bridge).alias("b")
+    b = checked_broadcast(bridge, sources.wmo_station_identity).alias("b")
     o = o.join(b, (F.col("provider_id") == F.col("b.position_id")) & serves_at(tick))
     o = o.withColumns({"obs_time": tick, "ref_time": tick, "lat": F.lit(None).cast("double"), "lon": F.lit(None).cast("double")})
     return _canonical(o, WMO)
@@ -164,13 +164,13 @@ def fetch_icao(sources: Sources, times: TimeGrid, keys: DataFrame | None = None)
     v = sources.stationary_observation_value.filter(F.col("real_time_store") & tick.between(lo, hi))
     v = _with_valid_to(v).drop("real_time_store")
     v = v.filter((plus_seconds(floor_hour(F.col("valid_to")), 3600) == tick) & times.contains(F.col("valid_to")))
-    dim = checked_broadcast(series_dimension(sources, "stationary"))
+    dim = checked_broadcast(series_dimension(sources, "stationary"), sources.series_context)
     o = v.join(dim, "observation_master_id")
     o = keep_valid_at_tick(o, sources.icao_station_identity, "provider_id", "time_tick")
     bridge = icao_bridge(sources.icao_station_identity)
     if keys is not None:
         bridge = bridge.join(keys.select("station_key"), "station_key", "left_semi")
-    b = checked_broadcast(bridge).alias("b")
+    b = checked_broadcast(bridge, sources.icao_station_identity).alias("b")
     o = o.join(b, (F.col("provider_id") == F.col("b.position_id")) & serves_at(F.col("valid_to")))
     o = o.withColumns(
         {
@@ -188,12 +188,12 @@ def fetch_ship(sources: Sources, times: TimeGrid, keys: DataFrame | None = None)
     tick = F.col("time_tick")
     v = sources.ship_observation_value.filter(times.contains(tick))
     v = _with_valid_to(v).withColumns({"lat": round2(F.col("lat")), "lon": round2(F.col("lon"))})
-    dim = checked_broadcast(series_dimension(sources, "ship"))
+    dim = checked_broadcast(series_dimension(sources, "ship"), sources.series_context)
     o = v.join(dim, "observation_master_id")
     bridge = ship_bridge(sources.ship_sender)
     if keys is not None:
         bridge = bridge.join(keys.select("station_key"), "station_key", "left_semi")
-    b = checked_broadcast(bridge).alias("b")
+    b = checked_broadcast(bridge, sources.ship_sender).alias("b")
     o = o.join(b, F.col("provider_id") == F.col("b.sender_id"))
     o = o.withColumns({"obs_time": tick, "ref_time": F.col("valid_to")})
     return _canonical(o, SHIP)
@@ -231,14 +231,14 @@ def fetch_sounding(sources: Sources, times: TimeGrid, keys: DataFrame | None = N
     """
     v = with_band_times(sources.aerosond_observation_value, times)
     v = _with_valid_to(v)
-    dim = checked_broadcast(series_dimension(sources, "aerosond"))
+    dim = checked_broadcast(series_dimension(sources, "aerosond"), sources.series_context)
     o = v.join(dim, "observation_master_id")
     lp = F.broadcast(sources.level_parameter.select("level_parameter_id", F.col("unit_name").alias("level_unit")))
     o = o.join(lp, "level_parameter_id")
     bridge = land_bridge(sources.wmo_station_identity)
     if keys is not None:
         bridge = bridge.join(keys.select("station_key"), "station_key", "left_semi")
-    b = checked_broadcast(bridge).alias("b")
+    b = checked_broadcast(bridge, sources.wmo_station_identity).alias("b")
     o = o.join(b, (F.col("provider_id") == F.col("b.position_id")) & serves_at(F.col("obs_time")))
     o = o.withColumns({"level_type": F.col("level_parameter_id") + 1000, "ref_time": F.col("obs_time")})
     return _canonical(o, WMO)

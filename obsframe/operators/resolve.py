@@ -56,7 +56,8 @@ def keep_valid_at_tick(values: DataFrame, identity_table: DataFrame, position: s
             F.col("position_id").alias("__iv_position"),
             F.col("validtime_from").alias("__iv_from"),
             F.col("validtime_to").alias("__iv_to"),
-        )
+        ),
+        identity_table,
     )
     cond = (
         (values[position] == F.col("__iv_position"))
@@ -79,7 +80,7 @@ def resolve_positions(identity: DataFrame, place: DataFrame, t: Column) -> DataF
     places = place.select(
         "position_id", lat.alias("lat"), lon.alias("lon"), height.alias("height"), "barometer_height"
     )
-    return per_position.join(checked_broadcast(places), "position_id").select(
+    return per_position.join(checked_broadcast(places, place), "position_id").select(
         "station_key",
         "position_id",
         F.col("first.name").alias("name"),

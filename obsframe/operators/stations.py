@@ -109,7 +109,7 @@ def identity_places(identity: DataFrame, place: DataFrame) -> DataFrame:
     """Identity rows with the rounded coordinates of their position (NULL without a place row)."""
     lat, lon, height = point_coordinates(F.col("stationary_position"))
     places = place.select("position_id", lat.alias("lat"), lon.alias("lon"), height.alias("height"))
-    return identity.join(checked_broadcast(places), "position_id", "left")
+    return identity.join(checked_broadcast(places, place), "position_id", "left")
 
 
 def catalog_at(identity_with_places: DataFrame, now: Column) -> DataFrame:

@@ -205,7 +205,7 @@ def current_surface_values(spark: SparkSession, source_dir: str) -> DataFrame:
 def land_observations_at(sources: Sources, t: str) -> DataFrame:
     """Real-time surface rows at tick T whose series and lookups exist, in canonical form."""
     v = realtime_only(sources.stationary_observation_value).filter(F.col("time_tick") == ntz(t))
-    o = v.join(checked_broadcast(series_dimension(sources, "stationary")), "observation_master_id")
+    o = v.join(checked_broadcast(series_dimension(sources, "stationary"), sources.series_context), "observation_master_id")
     valid_to = minus_seconds(F.col("time_tick"), F.col("offset_from_time_tick_s"))
     return o.withColumns(
         {
@@ -350,7 +350,8 @@ def normalized_observations(sources: Sources) -> DataFrame:
 
     lat, lon, _ = point_coordinates(F.col("stationary_position"))
     places = checked_broadcast(
-        sources.observation_place.select(F.col("position_id").alias("provider_id"), lat.alias("place_lat"), lon.alias("place_lon"))
+        sources.observation_place.select(F.col("position_id").alias("provider_id"), lat.alias("place_lat"), lon.alias("place_lon")),
+        sources.observation_place,
     )
     parts = []
     for table, platform in (
@@ -359,7 +360,7 @@ def normalized_observations(sources: Sources) -> DataFrame:
         ("aerosond_observation_value", "aerosond"),
     ):
         v = getattr(sources, table)
-        dim = checked_broadcast(series_dimension(sources, platform, how="left"))
+        dim = checked_broadcast(series_dimension(sources, platform, how="left"), sources.series_context)
         o = v.join(dim, "observation_master_id")
         if platform == "stationary":
             o = o.join(places, "provider_id", "left").withColumns({"lat": F.col("place_lat"), "lon": F.col("place_lon")})
