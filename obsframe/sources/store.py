@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obsframe.schemas import SOURCE_SCHEMAS
 
@@ -46,6 +47,42 @@ class Sources:
             }
         )
 
+    @classmethod
+    def from_jdbc(
+        cls,
+        spark: SparkSession,
+        url: str,
+        options: dict[str, str],
+        tick_bounds: tuple[str, str],
+        num_partitions: int = 64,
+        relations: dict[str, str] | None = None,
+    ) -> "Sources":
+        """Read every relation from a relational database over JDBC.
+
+        ``options`` carries the driver class, user and password; they go to the
+        reader only and are never logged. ``relations`` maps a table name to the
+        database relation or subquery to read (default: the same name); a point
+        or interval column must be exposed by that subquery as ``x, y, z`` or
+        seconds, since Spark has no geometry type. The three value tables are
+        read in ``num_partitions`` parallel ranges of ``time_tick`` between
+        ``tick_bounds``; the other relations are small and read whole. Filters
+        of the jobs (tick bounds, feed flag) are pushed into each range query.
+        """
+        relations = relations or {}
+        frames = {}
+        for name in cls.table_names():
+            reader = spark.read.format("jdbc").option("url", url).options(**options)
+            reader = reader.option("dbtable", relations.get(name, name))
+            if name.endswith("_observation_value"):
+                reader = (
+                    reader.option("partitionColumn", "time_tick")
+                    .option("lowerBound", tick_bounds[0])
+                    .option("upperBound", tick_bounds[1])
+                    .option("numPartitions", str(num_partitions))
+                )
+            frames[name] = reader.load()
+        return cls.from_frames(frames)
+
     @classmethod
     def from_frames(cls, frames: dict[str, DataFrame]) -> "Sources":
         """Wrap already loaded DataFrames (JDBC, tests), conforming them to the schemas."""
@@ -53,6 +90,9 @@ class Sources:
         for name in cls.table_names():
             schema = SOURCE_SCHEMAS[name]
             df = frames[name]
+            if "stationary_position" in schema.fieldNames() and "stationary_position" not in df.columns:
+                # A database exposes the point as three number columns.
+                df = df.withColumn("stationary_position", F.struct("x", "y", "z"))
             out[name] = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         return cls(**out)
 

@@ -210,3 +210,19 @@ def test_ntz_literals_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == ts("2025-03-09 02:00:00")
+
+
+def test_frames_from_a_database_are_conformed(spark):
+    from obsframe.sources.store import Sources
+    from tests.tiny_store import tiny_sources
+
+    tiny = tiny_sources(spark)
+    frames = {n: getattr(tiny, n) for n in Sources.table_names()}
+    # A database returns the point as three columns and the ids with wider types.
+    frames["observation_place"] = tiny.observation_place.select(
+        F.col("position_id").cast("decimal(20,0)").alias("position_id"),
+        "stationary_position.x", "stationary_position.y", "stationary_position.z", "barometer_height",
+    )
+    conformed = Sources.from_frames(frames)
+    assert conformed.observation_place.schema.simpleString() == tiny.observation_place.schema.simpleString()
+    assert sorted(conformed.observation_place.collect()) == sorted(tiny.observation_place.collect())
