@@ -6,8 +6,8 @@ An unset field matches anything. Surface snapshots give each observation to
 the first matching rule in rule order; profiles pair it with every match.
 
 Rules are configuration: a set has a handful of entries, so a ``RuleSet``
-lives on the driver, names the output columns, and is shipped to the
-executors as a broadcast table.
+lives on the driver, names the output columns, and compiles into column
+expressions that run inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -137,52 +137,55 @@ class RuleSet:
         )
 
 
-def _rule_matches(rule: Column, obs_field) -> Column:
-    """The rule (a struct column) matches the observation row; unset rule fields are wildcards."""
-    cond = F.lit(True)
+def rule_matches(rule: Rule) -> Column:
+    """The observation row matches ``rule``: parameter equal, and each set field of the rule
+    equal to the row's field of the same name; validity offsets compare with the row's
+    valid_from and valid_to relative to its ref_time, in seconds. Unset fields match
+    anything; a comparison with a NULL field of the row does not match.
+    """
+    cond = F.col("parameter_id") == F.lit(rule.parameter_id)
     for name in _EQUAL_FIELDS:
-        cond = cond & (rule[name].isNull() | (rule[name] == obs_field(name)))
-    from_delta = seconds_between(obs_field("ref_time"), obs_field("valid_from"))
-    to_delta = seconds_between(obs_field("ref_time"), obs_field("valid_to"))
-    cond = cond & (rule["valid_from_delta_s"].isNull() | (rule["valid_from_delta_s"] == from_delta))
-    cond = cond & (rule["valid_to_delta_s"].isNull() | (rule["valid_to_delta_s"] == to_delta))
+        wanted = getattr(rule, name)
+        if wanted is not None:
+            cond = cond & (F.col(name) == F.lit(wanted))
+    if rule.valid_from_delta_s is not None:
+        cond = cond & (seconds_between(F.col("ref_time"), F.col("valid_from")) == F.lit(rule.valid_from_delta_s))
+    if rule.valid_to_delta_s is not None:
+        cond = cond & (seconds_between(F.col("ref_time"), F.col("valid_to")) == F.lit(rule.valid_to_delta_s))
     return F.coalesce(cond, F.lit(False))
 
 
-def _rule_struct_fields() -> list[str]:
-    return ["rule_order", "name", *_EQUAL_FIELDS, "valid_from_delta_s", "valid_to_delta_s"]
-
-
-def _rules_per_parameter(spark, rules: RuleSet) -> DataFrame:
-    """Rules grouped per parameter into arrays ordered by rule_order (a tiny table)."""
-    return (
-        rules.frame(spark)
-        .groupBy("parameter_id")
-        .agg(F.array_sort(F.collect_list(F.struct(*_rule_struct_fields()))).alias("__rules"))
-    )
+_MATCH = T.StructType([T.StructField("rule_order", T.IntegerType()), T.StructField("name", T.StringType())])
 
 
 def with_matching_rules(obs: DataFrame, rules: RuleSet, out: str = "matches") -> DataFrame:
     """Add ``out``: the array of (rule_order, name) of every rule the row matches, in rule order.
 
-    The per-parameter rule arrays are broadcast and joined on parameter_id, and
-    the test runs as ``filter`` on the array, so the big side is never shuffled;
-    rows matching nothing get an empty array.
+    A rule set is a handful of driver-side entries, so it compiles into one column
+    expression per rule: no join, and the test runs inside whole-stage code
+    generation. Rows matching nothing get an empty array.
     """
-    joined = obs.join(F.broadcast(_rules_per_parameter(obs.sparkSession, rules)), "parameter_id", "left")
-    hits = F.filter(F.coalesce(F.col("__rules"), F.array()), lambda r: _rule_matches(r, lambda n: F.col(n)))
-    pairs = F.transform(hits, lambda r: F.struct(r["rule_order"].alias("rule_order"), r["name"].alias("name")))
-    return joined.withColumn(out, pairs).drop("__rules")
+    hits = [
+        F.when(rule_matches(r), F.struct(F.lit(r.order).cast("int").alias("rule_order"), F.lit(r.name).alias("name")))
+        for r in rules.ordered
+    ]
+    matches = F.array_compact(F.array(*hits)) if hits else F.array().cast(T.ArrayType(_MATCH))
+    return obs.withColumn(out, matches)
 
 
 def match_first_rule(obs: DataFrame, rules: RuleSet) -> DataFrame:
     """Add ``rule_order`` and ``name`` of the first rule, in rule order, that each row matches.
 
-    Unmatched rows are kept with NULLs.
+    The rules compile into one CASE expression, tested in rule order; unmatched
+    rows are kept with NULLs.
     """
-    m = with_matching_rules(obs, rules, "__matches")
-    first = F.try_element_at(F.col("__matches"), F.lit(1))
-    return m.withColumns({"rule_order": first["rule_order"], "name": first["name"]}).drop("__matches")
+    order = F.lit(None).cast("int")
+    name = F.lit(None).cast("string")
+    for r in reversed(rules.ordered):
+        m = rule_matches(r)
+        order = F.when(m, F.lit(r.order).cast("int")).otherwise(order)
+        name = F.when(m, F.lit(r.name)).otherwise(name)
+    return obs.withColumns({"rule_order": order, "name": name})
 
 
 def match_all_rules(obs: DataFrame, rules: RuleSet) -> DataFrame:
