@@ -166,7 +166,8 @@ def key_bucket(station_type: Column, station_key: Column) -> Column:
 
 def key_order(station_type: Column, station_key: Column) -> list[Column]:
     """Catalog order: land keys as numbers, other keys as strings by code point."""
-    return [station_key.try_cast("bigint").asc_nulls_last(), F.encode(station_key, "UTF-8")]
+    land_number = F.when(station_type == WMO, station_key.try_cast("bigint"))
+    return [land_number.asc_nulls_last(), F.encode(station_key, "UTF-8")]
 
 
 def number_by_key(df: DataFrame, out: str, start: int = 1, partition_cols: list[str] | None = None) -> DataFrame:

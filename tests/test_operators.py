@@ -226,3 +226,11 @@ def test_frames_from_a_database_are_conformed(spark):
     conformed = Sources.from_frames(frames)
     assert conformed.observation_place.schema.simpleString() == tiny.observation_place.schema.simpleString()
     assert sorted(conformed.observation_place.collect()) == sorted(tiny.observation_place.collect())
+
+
+def test_only_land_keys_sort_as_numbers(spark):
+    cat = spark.createDataFrame(
+        [("SHIP", "9A"), ("SHIP", "10"), ("SHIP", "2"), ("WMO", "10"), ("WMO", "9")], "station_type string, station_key string"
+    )
+    numbered = {(r.station_type, r.station_key): r.station_id for r in number_by_key(cat, "station_id").collect()}
+    assert numbered == {("SHIP", "10"): 1, ("SHIP", "2"): 2, ("SHIP", "9A"): 3, ("WMO", "9"): 1, ("WMO", "10"): 2}
