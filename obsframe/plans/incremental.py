@@ -63,23 +63,36 @@ def _requested(keys: DataFrame, times: TimeGrid, stored: DataFrame) -> DataFrame
     return stored.filter(times.contains(F.col("obs_time"))).join(keys, "station_key", "left_semi")
 
 
-def _save(spark: SparkSession, path: str, stored: DataFrame, fresh: DataFrame, refresh: bool) -> None:
-    """Append fresh rows with data; with ``refresh``, rewrite the dates they touch.
+def _save(spark: SparkSession, path: str, stored: DataFrame, fresh: DataFrame, replaced: DataFrame | None) -> None:
+    """Store the fresh rows (all with data).
 
-    A rewrite first materialises the merged dates with ``checkpoint()`` in the
-    shared checkpoint folder, so the files it overwrites are no longer read.
+    Without ``replaced`` they are appended. With it, the stored rows of the
+    ``replaced`` (station_key, obs_time) pairs give way to the fresh ones: the
+    merged dates are first materialised with ``checkpoint()`` in the shared
+    checkpoint folder, so the files they overwrite are no longer read.
     """
-    keep = fresh.filter("has_data")
-    if not refresh:
-        write_by_date(keep, path, mode="append")
+    if replaced is None:
+        write_by_date(fresh, path, mode="append")
         return
-    touched = fresh.select(F.to_date("obs_time").alias(DATE_COLUMN)).distinct()
+    touched = replaced.select(F.to_date("obs_time").alias(DATE_COLUMN)).distinct()
     old = stored.withColumn(DATE_COLUMN, F.to_date("obs_time")).join(touched, DATE_COLUMN, "left_semi")
-    merged = old.drop(DATE_COLUMN).join(fresh.select(*PAIR), PAIR, "left_anti").unionByName(keep)
+    merged = old.drop(DATE_COLUMN).join(replaced.select(*PAIR), PAIR, "left_anti").unionByName(fresh)
     merged = merged.checkpoint()
     write_by_date(merged, path, mode="overwrite")
 
 
+def _answer(keys: DataFrame, times: TimeGrid, stored: DataFrame, placeholder: list) -> DataFrame:
+    """Every catalog key at every requested time: the stored row, else a placeholder.
+
+    A computed row without data equals the placeholder, so only rows with data
+    are ever stored and the answer needs no second computation.
+    """
+    after = _requested(keys, times, stored)
+    grid = keys.select("station_key", times.explode())
+    missing = grid.join(after.select(*PAIR), PAIR, "left_anti").select(*PAIR, *placeholder)
+    return after.unionByName(missing)
+
+
 def refresh_land_snapshots(
     sources: Sources,
     store_path: str,
@@ -91,7 +104,9 @@ def refresh_land_snapshots(
     """Fill the land snapshot store for the requested hours and answer them all.
 
     ``selected_keys`` (station_key) limits what is computed; None means every
-    station. Returns one row per catalog key and requested hour.
+    station. Only pairs missing from the store are computed (all selected pairs
+    with ``refresh``), and only rows with data are stored. Returns one row per
+    catalog key and requested hour.
     """
     spark = sources.wmo_station_identity.sparkSession
     schema = snapshot_store_schema(rules)
@@ -101,19 +116,15 @@ def refresh_land_snapshots(
     todo = chosen.select(F.lit(WMO).alias("station_type"), "station_key", times.explode())
     if not refresh:
         todo = todo.join(_requested(keys, times, stored).select(*PAIR), PAIR, "left_anti")
-    fresh = surface_snapshot(sources, rules, times, (WMO,), with_coordinates=False, pairs=todo)
-    fresh = fresh.select(*schema.fieldNames()).checkpoint()
-    _save(spark, store_path, stored, fresh, refresh)
-    after = _requested(keys, times, read_store(spark, store_path, schema))
-    answered = after.unionByName(fresh.join(after.select(*PAIR), PAIR, "left_anti"))
-    grid = keys.select("station_key", times.explode())
-    missing = grid.join(answered.select(*PAIR), PAIR, "left_anti").select(
-        *PAIR,
+    fresh = surface_snapshot(sources, rules, times, (WMO,), include_silent=False, with_coordinates=False, pairs=todo)
+    fresh = fresh.filter("has_data").select(*schema.fieldNames())
+    _save(spark, store_path, stored, fresh, todo if refresh else None)
+    placeholder = [
         F.col("obs_time").alias("report_time"),
         F.lit(False).alias("has_data"),
         *[F.lit(None).cast("double").alias(n) for n in rules.names],
-    )
-    return answered.unionByName(missing)
+    ]
+    return _answer(keys, times, read_store(spark, store_path, schema), placeholder)
 
 
 def refresh_profiles(
@@ -128,25 +139,21 @@ def refresh_profiles(
 
     Only ``selected_keys`` are computed (None selects none). A computed profile
     with data is stored even when no level matched. Returns one row per catalog
-    key and requested time: stored, else computed, else an empty placeholder.
+    key and requested time: stored, else an empty placeholder.
     """
     spark = sources.wmo_station_identity.sparkSession
     keys = land_keys(sources.wmo_station_identity).select("station_key")
     stored = read_store(spark, store_path, PROFILE_STORE_SCHEMA)
-    chosen = keys.limit(0) if selected_keys is None else keys.join(selected_keys.select("station_key"), "station_key", "left_semi")
-    todo = chosen.select("station_key", times.explode())
-    if not refresh:
-        todo = todo.join(_requested(keys, times, stored).select(*PAIR), PAIR, "left_anti")
-    fresh = sounding_profiles(sources, rules, times, selected_keys=chosen, pairs=todo)
-    fresh = fresh.select(*PROFILE_STORE_SCHEMA.fieldNames()).checkpoint()
-    _save(spark, store_path, stored, fresh, refresh)
-    after = _requested(keys, times, read_store(spark, store_path, PROFILE_STORE_SCHEMA))
-    answered = after.unionByName(fresh.join(after.select(*PAIR), PAIR, "left_anti"))
-    grid = keys.select("station_key", times.explode())
-    missing = grid.join(answered.select(*PAIR), PAIR, "left_anti").select(
-        *PAIR, F.lit(False).alias("has_data"), F.array().cast(T.ArrayType(LEVEL)).alias("levels")
-    )
-    return answered.unionByName(missing)
+    if selected_keys is not None:
+        chosen = keys.join(selected_keys.select("station_key"), "station_key", "left_semi")
+        todo = chosen.select("station_key", times.explode())
+        if not refresh:
+            todo = todo.join(_requested(keys, times, stored).select(*PAIR), PAIR, "left_anti")
+        fresh = sounding_profiles(sources, rules, times, selected_keys=chosen, include_silent=False, pairs=todo)
+        fresh = fresh.filter("has_data").select(*PROFILE_STORE_SCHEMA.fieldNames())
+        _save(spark, store_path, stored, fresh, todo if refresh else None)
+    placeholder = [F.lit(False).alias("has_data"), F.array().cast(T.ArrayType(LEVEL)).alias("levels")]
+    return _answer(keys, times, read_store(spark, store_path, PROFILE_STORE_SCHEMA), placeholder)
 
 
 def snapshot_skeleton(sources: Sources, stored: DataFrame, rules: RuleSet, times: TimeGrid) -> DataFrame:
