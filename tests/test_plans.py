@@ -70,3 +70,32 @@ def test_value_table_is_scanned_once_per_station_type(spark, sf_small):
     df = surface_snapshot(sources, rulesets.SURFACE, TimeGrid.of("2025-02-01 00:00:00", "2025-02-01 23:00:00"), (WMO, ICAO))
     scans = scans_of(plan_text(df), "stationary_observation_value")
     assert len(scans) == 2
+
+
+def test_beyond_the_broadcast_bound_joins_shuffle_with_the_same_result(spark, sf_small):
+    """With every size bound at zero no growing side is broadcast; the sort-merge plan must agree."""
+    from tests.compare import rows_of
+
+    def run():
+        sources = Sources.from_parquet(spark, sf_small)
+        grid = TimeGrid.of("2025-02-01 00:00:00", "2025-02-01 23:00:00")
+        return surface_snapshot(sources, rulesets.SURFACE, grid, (WMO, ICAO, SHIP))
+
+    broadcast = rows_of(run())
+    settings = {
+        "obsframe.broadcast.maxRows": "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = run()
+        shuffled = rows_of(df)
+        text = plan_text(df)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "SortMergeJoin" in text
+    assert shuffled == broadcast
