@@ -124,3 +124,17 @@ def test_query_file_binds_the_current_time(spark, tmp_path):
     after = stations_from_query_file(spark, sources, path, WMO, now=dt.datetime(2025, 2, 1, 13, 0, 0)).collect()
     assert sorted((r.station_id, r.station_key, r.name) for r in before) == [(1, "1001", "Old Field"), (2, "2002", "Quiet Hill")]
     assert sorted((r.station_id, r.station_key, r.name) for r in after) == [(1, "1001", "New Field"), (2, "2002", "Quiet Hill")]
+
+
+def test_catalog_reader_picks_the_file_kind(spark, tmp_path):
+    from obsframe.sources.catalogs import is_query_file, read_catalog
+
+    text = _write(tmp_path / "stations.txt", ["1;1;Land;60;10;5", "obssource ICAO", "ENGM;Gardermoen;60.2;11.1;200"])
+    query = _write(tmp_path / "Stations.SQL", ["SELECT icao_code, icao_station_name AS station_name, 1.0 AS lat, 2.0 AS lon, 3.0 AS height_above_mean_sea_level FROM icao_station_identity"])
+    assert is_query_file(query) and not is_query_file(text)
+    from_text = sorted((r.station_type, r.station_key) for r in read_catalog(spark, text).collect())
+    assert from_text == [("ICAO", "ENGM"), ("WMO", "1001")]
+    from_query = sorted((r.station_id, r.station_key) for r in read_catalog(spark, query, tiny_sources(spark), "ICAO").collect())
+    assert from_query == [(1, "ENGM"), (2, "engm ")]
+    with pytest.raises(ValueError):
+        read_catalog(spark, query)
