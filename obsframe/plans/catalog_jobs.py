@@ -104,12 +104,26 @@ def exported_stations(spark: SparkSession, source_dir: str, now: str = CATALOG_N
     return out
 
 
+def mixed_catalog(catalog: DataFrame) -> DataFrame:
+    """Number a catalog of several types 1..N as one list, as a mixed station file is:
+    land stations first, then airports, then ships, each type in its own order."""
+    from obsframe.operators.stations import number_in_order
+
+    type_rank = F.when(F.col("station_type") == WMO, 1).when(F.col("station_type") == ICAO, 2).otherwise(3)
+    ranked = catalog.withColumnRenamed("station_id", "type_station_id")
+    numbered = number_in_order(ranked, [], type_rank, [type_rank, F.col("type_station_id")], "station_id")
+    return numbered.drop("type_station_id")
+
+
 def deduplicated_catalogs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalogs of the archive's first day, a month in and its last day, merged, with stations
-    equal on their identifying fields collapsed to their first occurrence."""
+    equal on their identifying fields collapsed to their first occurrence.
+
+    Each day's catalog lists land stations, airports and ships numbered 1..N as one list.
+    """
     sources = Sources.from_parquet(spark, source_dir)
     merged = None
     for name, now in (("day_first", "2025-01-01 00:00:00"), ("day_month", "2025-02-01 00:00:00"), ("day_last", "2025-03-31 23:00:00")):
-        rows = full_station_rows(catalogs_at(sources, now), name)
+        rows = full_station_rows(mixed_catalog(catalogs_at(sources, now)), name)
         merged = rows if merged is None else merged.unionByName(rows)
     return dedupe_stations(merged).select("catalog", "station_id", "station_type", "station_key", "n_copies")

@@ -1,5 +1,6 @@
 -- Catalogs of 2025-01-01 00:00, 2025-02-01 00:00 and 2025-03-31 23:00 merged; stations equal on their
--- identifying fields collapse to the member with the smallest (catalog, station_id) (DuckDB).
+-- identifying fields collapse to the member with the smallest (catalog, station_id); each catalog numbers
+-- land stations, airports and ships 1..N as one list (DuckDB).
 WITH nows AS (
   SELECT * FROM (VALUES ('day_first', TIMESTAMP '2025-01-01 00:00:00'), ('day_month', TIMESTAMP '2025-02-01 00:00:00'),
                         ('day_last', TIMESTAMP '2025-03-31 23:00:00')) AS n(catalog, now)
@@ -48,12 +49,18 @@ catalogs AS (
          station_key, name, lat, lon, height
   FROM stations
 ),
+mixed AS (
+  SELECT catalog, station_type, station_key,
+         row_number() OVER (PARTITION BY catalog
+           ORDER BY CASE station_type WHEN 'WMO' THEN 1 WHEN 'ICAO' THEN 2 ELSE 3 END, station_id) AS station_id
+  FROM catalogs
+),
 ided AS (
   SELECT catalog, station_id, station_type, station_key,
          CASE WHEN station_type = 'WMO' THEN TRY_CAST(station_key AS INTEGER) END AS wmo_nr,
          CASE WHEN station_type = 'ICAO' THEN nullif(station_key, '') END AS icao_id,
          CASE WHEN station_type = 'SHIP' THEN nullif(station_key, '') END AS call_sign
-  FROM catalogs
+  FROM mixed
 ),
 classes AS (
   SELECT *,
