@@ -424,3 +424,32 @@ def value_table_checks(spark: SparkSession, source_dir: str, quarantine_path: st
     for table in tables[1:]:
         out = out.unionByName(table_checks(s, table))
     return out
+
+
+def daily_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report availability of every land station on every day of the archive.
+
+    Per station and day: the whole hours with at least one fetched value,
+    those whose first value came from an automatic station (operating mode 1),
+    and the values fetched. Days without reports give zeros. Built on the
+    hourly status fold, so a day costs one more aggregation of per-hour rows.
+    """
+    s = _sources(spark, source_dir)
+    times = hourly_span()
+    obs = fetch_land(s, times)
+    hours = fold_snapshot(
+        obs.withColumn("rule_order", F.lit(None).cast("int")).withColumn("display_value", F.col("value")), RuleSet("none")
+    )
+    per_day = hours.groupBy("station_key", F.to_date("obs_time").alias("obs_date")).agg(
+        F.count(F.lit(1)).alias("hours_with_data"),
+        F.count(F.when(F.col("first.automation_code") == 1, F.lit(1))).alias("automatic_hours"),
+        F.sum("n_values").alias("n_values"),
+    )
+    days = F.explode(F.sequence(F.to_date(ntz(times.start)), F.to_date(ntz(times.last)))).alias("obs_date")
+    grid = land_keys(s.wmo_station_identity).select("station_key", days)
+    out = grid.join(per_day, ["station_key", "obs_date"], "left")
+    return out.select(
+        "station_key",
+        "obs_date",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("hours_with_data", "automatic_hours", "n_values")],
+    )
