@@ -95,16 +95,20 @@ def station_providers(spark: SparkSession, source_dir: str, t: str = DEFAULT_T)
 def providers_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each land station's provider list at every hour of the archive.
 
-    Each (station, position) is expanded only over the hours it serves, then
+    Each (station, position) is expanded only over the hours it serves (grid
+    times before its latest validity end), then
     folded per (station, hour) together with one empty placeholder per hour, so
     hours without providers give an empty array.
     """
     s = _sources(spark, source_dir)
     times = hourly_span()
     bridge = land_bridge(s.wmo_station_identity)
-    served = bridge.select("station_key", "position_id", "last_valid_to", times.explode()).filter(
-        serves_at(F.col("obs_time"))
-    )
+    # The hours a provider serves end at the last grid time before its validity ends.
+    last_served = F.least(ntz(times.last), times.floor_on_grid(minus_seconds(F.col("last_valid_to"), 1)))
+    hours = F.when(
+        last_served >= ntz(times.start), F.sequence(ntz(times.start), last_served, F.expr(f"INTERVAL {times.step_s} SECOND"))
+    ).otherwise(F.array().cast("array<timestamp_ntz>"))
+    served = bridge.select("station_key", "position_id", F.explode(hours).alias("obs_time"))
     grid = land_keys(s.wmo_station_identity).select("station_key", times.explode())
     rows = served.select("station_key", "obs_time", "position_id").unionByName(grid, allowMissingColumns=True)
     return rows.groupBy("station_key", "obs_time").agg(
