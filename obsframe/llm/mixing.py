@@ -56,7 +56,7 @@ def memberships(docs: DataFrame, domains: list[str], weights: DataFrame) -> Data
     evidence = [F.sum(F.col("weights")[k]).alias(f"e{k}") for k in range(len(domains))]
     scored = _words(docs, "doc_id").join(F.broadcast(weights), "bucket", "left")  # at most BUCKETS rows
     scored = scored.groupBy("doc_id").agg(F.count("*").alias("n"), F.count("weights").alias("known"), *evidence)
-    scale = F.least(F.lit(1.0), F.lit(EVIDENCE_WORDS) / F.col("known"))
+    scale = F.least(F.lit(1.0), F.lit(EVIDENCE_WORDS) / F.greatest("known", F.lit(1)))
     best = F.greatest(*(F.col(f"e{k}") for k in range(len(domains))), F.lit(float("-inf")))
     odds = [F.coalesce(F.exp((F.col(f"e{k}") - best) * scale), F.lit(1.0)) for k in range(len(domains))]
     scored = scored.select("doc_id", "n", *(o.alias(f"o{k}") for k, o in enumerate(odds)))
