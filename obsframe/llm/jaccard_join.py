@@ -1,8 +1,8 @@
 """Groups of documents whose sets of word shingles are nearly the same.
 
 An exact similarity join in the manner of prefix filtering. All sets are read
-in one order, rare shingles first; two sets can only be similar if they share a
-shingle among their first few. The lists of sets behind those shingles are
+in one order, rare and long shingles first; two sets can only be similar if they
+share a shingle among their first few. The lists of sets behind those shingles are
 searched in blocks sorted by position, and blocks whose positions already rule
 out a link are skipped. Within a list, a set that is close to an earlier one
 takes over its group: only pairs that would join two groups are looked at.
@@ -26,6 +26,8 @@ from obsframe.llm.components import components
 COUNTERS = 1 << 18
 #: Rows of a list compared at once.
 BLOCK = 512
+#: Lists up to this length are compared many at a time.
+SHORT = 4
 
 POSTING = "token long, digest long, n int, place int, bits0 long, bits1 long"
 
@@ -47,18 +49,28 @@ class Similarity:
 
 def shingle_sets(rows: pa.RecordBatch, size: int) -> list[np.ndarray]:
     """Sorted hashes of the distinct shingles of each text; a shorter text is one shingle."""
+    return [np.unique(hashes) for hashes, _ in _shingles(rows, size)]
+
+
+def _shingles(rows: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hash and letter count of every shingle of each text."""
     block = words.word_block(rows, words.NOT_SPACE, lower=True)
     first, hashes = block.grams(size)
     cuts = np.searchsorted(first, block.word_offsets)
-    short = (block.counts > 0) & (block.counts < size)
+    letters = np.concatenate([[0], np.cumsum(block.ends - block.starts)])
+    lengths = letters[first + size] - letters[first]
     whole = words.run_hashes(block.hashes, block.word_offsets[:-1], block.word_offsets[1:])
-    return [whole[i : i + 1] if short[i] else np.unique(hashes[cuts[i] : cuts[i + 1]]) for i in range(len(rows))]
+    for i, count in enumerate(block.counts):
+        if 0 < count < size:
+            yield whole[i : i + 1], np.ones(1, np.int64)
+        else:
+            yield hashes[cuts[i] : cuts[i + 1]], lengths[cuts[i] : cuts[i + 1]]
 
 
 def _digest(shingles: np.ndarray) -> int:
     """A name for the whole set."""
     values = words.mix(shingles + np.uint64(0x1234567))
-    return int(np.bitwise_xor.reduce(values * np.uint64(3)) + values.sum(dtype=np.uint64) if len(values) else 0)
+    return (int(np.bitwise_xor.reduce(values * np.uint64(3))) + int(values.sum(dtype=np.uint64))) % (1 << 64)
 
 
 def _signed(values: list[int] | np.ndarray) -> pa.Array:
@@ -82,29 +94,34 @@ def _shingle_counts(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for rows in words.slices(batch):
-                for shingles in shingle_sets(rows, size):
-                    np.add.at(total, (shingles % COUNTERS).astype(np.int64), 1)
+                every = np.concatenate(shingle_sets(rows, size))
+                total += np.bincount((every % COUNTERS).astype(np.int64), minlength=COUNTERS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
 
     return count
 
 
-def _postings(counts: Broadcast, like: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The first shingles of every distinct set, rare ones first, each with a 128-bit parity sketch of the set."""
+def _postings(common: Broadcast, like: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The first shingles of every distinct set, each with a 128-bit parity sketch of the set.
+
+    The order is the same for all sets: shingles of common counters last, long
+    ones first, since long runs rarely recur by chance.
+    """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, seen = counts.value, set()
+        is_common, seen = common.value, set()
         for batch in batches:
             for rows in words.slices(batch):
                 parts: list[list[np.ndarray]] = [[] for _ in range(6)]
-                for shingles in shingle_sets(rows, like.words):
+                for hashes, lengths in _shingles(rows, like.words):
+                    shingles, at = np.unique(hashes, return_index=True)
                     digest = _digest(shingles)
                     if not len(shingles) or digest in seen:
                         continue
                     seen.add(digest)
                     n, length = len(shingles), like.prefix(len(shingles))
-                    order = np.lexsort((shingles, common[(shingles % COUNTERS).astype(np.int64)]))[:length]
+                    order = np.lexsort((shingles, -lengths[at], is_common[(shingles % COUNTERS).astype(np.int64)]))[:length]
                     spots = np.uint64(1) << ((shingles >> np.uint64(40)) & np.uint64(63))
                     upper = ((shingles >> np.uint64(46)) & np.uint64(1)).astype(bool)
                     bits = [np.bitwise_xor.reduce(spots[~upper], initial=np.uint64(0)), np.bitwise_xor.reduce(spots[upper], initial=np.uint64(0))]
@@ -143,59 +160,97 @@ def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]
     yield from joined()
 
 
+Columns = dict[str, np.ndarray]
+
+
+def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Columns of rows sorted by token, cut so that no token's rows are apart."""
+    held: list[Columns] = []
+
+    def joined() -> Columns:
+        return {name: np.concatenate([h[name] for h in held]) for name in held[0]}
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = {n: batch.column(n).to_numpy(zero_copy_only=False) for n in batch.schema.names}
+        token = columns["token"]
+        last = int(np.searchsorted(token, token[-1]))
+        if last or (held and held[-1]["token"][-1] != token[0]):
+            held.append({n: v[:last] for n, v in columns.items()})
+            yield joined()
+            held = []
+        held.append({n: v[last:] for n, v in columns.items()})
+    if held:
+        yield joined()
+
+
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Only the lists with more than one distinct set, a set once in each."""
-    for rows in _lists(batches):
-        once = np.unique(rows["digest"], return_index=True)[1]
-        if len(once) > 1:
-            yield pa.RecordBatch.from_arrays([pa.array(v[once]) for v in rows.values()], list(rows))
+    """Of rows sorted by token and digest, those whose token several sets have; each set once."""
+    for rows in _whole_lists(batches):
+        new = np.concatenate([[True], (np.diff(rows["token"]) != 0) | (np.diff(rows["digest"]) != 0)])
+        same = np.diff(rows["token"][new]) == 0
+        shared = np.flatnonzero(new)[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
+        yield pa.RecordBatch.from_arrays([pa.array(v[shared]) for v in rows.values()], list(rows))
+
+
+def _may_link(rows: Columns, a: np.ndarray, b: np.ndarray, like: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """Whether position, size and sketch allow rows a and b to link, and how far apart the sketches are."""
+    apart = sum(np.bitwise_count((rows[bits][a] ^ rows[bits][b]).view(np.uint64)).astype(np.int64) for bits in ("bits0", "bits1"))
+    least = np.maximum(np.maximum(apart, rows["place"][a] + rows["place"][b]), np.abs(rows["n"][a] - rows["n"][b]))
+    return like.may_link(least, rows["n"][a] + rows["n"][b]) & (rows["group"][a] != rows["group"][b]), apart
+
+
+def _long_list(rows: Columns, like: Similarity, spanning: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    order = np.argsort(rows["place"], kind="stable")
+    rows = {name: values[order] for name, values in rows.items()}
+    n, place, group = rows["n"], rows["place"], rows["group"]
+    for i in range(0, len(n), BLOCK):
+        for j in range(i, len(n), BLOCK):
+            a, b = np.arange(i, min(i + BLOCK, len(n)))[:, None], np.arange(j, min(j + BLOCK, len(n)))[None, :]
+            if not like.may_link(place[i] + place[j], n[a].max() + n[b].max()):
+                break  # places only grow from here on
+            possible, apart = _may_link(rows, a, b, like)
+            x, y = np.nonzero(possible & (a < b))
+            if not spanning:
+                yield order[x + i], order[y + j]
+                continue
+            nearest = np.argsort(apart[x, y], kind="stable")
+            for p, q in zip((x[nearest] + i).tolist(), (y[nearest] + j).tolist()):
+                if group[p] != group[q]:
+                    group[group == group[q]] = group[p]
+                    yield order[p : p + 1], order[q : q + 1]
 
 
 def _candidates(like: Similarity, spanning: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of sets from different groups that position, size and sketch allow to link.
+    """Pairs of sets from different groups that share a token and may link.
 
-    With ``spanning`` a pair joins its groups at once, the closest pairs first,
-    so a list of m sets gives fewer than m pairs.
+    With ``spanning``, a pair of a longer list joins its groups at once, the
+    closest pairs first, so a list of m sets gives fewer than m pairs.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _lists(batches):
-            order = np.argsort(rows["place"], kind="stable")
-            digest, n, place = rows["digest"][order], rows["n"][order].astype(np.int64), rows["place"][order].astype(np.int64)
-            bits = [rows[b][order].view(np.uint64) for b in ("bits0", "bits1")]
-            group = np.unique(rows["group"][order], return_inverse=True)[1]
-            left, right = [], []
-            blocks = range(0, len(n), BLOCK)
-            for i in blocks:
-                for j in range(i, len(n), BLOCK):
-                    a, b = slice(i, i + BLOCK), slice(j, j + BLOCK)
-                    if not like.may_link(place[i] + place[j], n[a].max() + n[b].max()):
-                        break  # places only grow from here on
-                    both = n[a, None] + n[None, b]
-                    apart = np.bitwise_count(bits[0][a, None] ^ bits[0][None, b]).astype(np.int64) + np.bitwise_count(bits[1][a, None] ^ bits[1][None, b])
-                    least = np.maximum(np.maximum(apart, place[a, None] + place[None, b]), np.abs(n[a, None] - n[None, b]))
-                    x, y = np.nonzero(like.may_link(least, both) & (group[a, None] != group[None, b]))
-                    if i == j:
-                        x, y = x[x < y], y[x < y]
-                    if spanning:
-                        nearest = np.argsort(apart[x, y], kind="stable")
-                        for p, q in zip((x[nearest] + i).tolist(), (y[nearest] + j).tolist()):
-                            if group[p] != group[q]:
-                                group[group == group[q]] = group[p]
-                                left.append(digest[p])
-                                right.append(digest[q])
-                    else:
-                        left.extend(digest[x + i])
-                        right.extend(digest[y + j])
-            if left:
-                pairs = np.sort(np.array([left, right], np.int64), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+        for rows in _whole_lists(batches):
+            rows = {name: values.astype(np.int64) for name, values in rows.items()}
+            edges = np.flatnonzero(np.concatenate([[True], np.diff(rows["token"]) != 0, [True]]))
+            sizes = np.diff(edges)
+            in_short = np.repeat(sizes <= SHORT, sizes)
+            pairs = []
+            for gap in range(1, SHORT):
+                a = np.flatnonzero(in_short[:-gap] & (rows["token"][gap:] == rows["token"][:-gap]))
+                a = a[_may_link(rows, a, a + gap, like)[0]]
+                pairs.append((a, a + gap))
+            for k in np.flatnonzero(sizes > SHORT):
+                one = slice(edges[k], edges[k + 1])
+                pairs += [(a + edges[k], b + edges[k]) for a, b in _long_list({n: v[one] for n, v in rows.items()}, like, spanning)]
+            ends = np.unique(np.sort([rows["digest"][np.concatenate(side)] for side in zip(*pairs)], axis=0), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
 
     return search
 
 
 def _by_token(rows: DataFrame) -> DataFrame:
-    return rows.repartition("token").sortWithinPartitions("token")
+    return rows.repartition("token").sortWithinPartitions("token", "digest")
 
 
 def _sets_of(docs: DataFrame, summaries: DataFrame, wanted: DataFrame, like: Similarity) -> DataFrame:
@@ -234,12 +289,14 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataF
     counts = np.zeros(COUNTERS, np.int64)
     counted = docs.mapInArrow(_shingle_counts(like.words), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
     counts[counted["counter"]] = counted["n"]
-    postings = docs.mapInArrow(_postings(spark.sparkContext.broadcast(counts), like), POSTING)
+    common = spark.sparkContext.broadcast(counts > 2 * counts.mean() + 2)
+    postings = docs.mapInArrow(_postings(common, like), POSTING)
     shared = tables.stored(_by_token(postings).mapInArrow(_shared, POSTING), "shared-shingles")
 
     alone = shared.withColumn("group", F.col("digest"))
     first = tables.stored(_by_token(alone).mapInArrow(_candidates(like, True), "a long, b long").distinct(), "pairs")
-    wanted = shared.select("digest").distinct()
+    # No set was in a group yet, so whatever may link at all is in one of these pairs.
+    wanted = first.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
     sets = tables.stored(_sets_of(docs, summaries, wanted, like), "candidate-sets")
     links = tables.stored(_verified(first, sets, like), "set-links")
     groups = components(links).withColumnRenamed("node", "digest").withColumnRenamed("component", "found")
