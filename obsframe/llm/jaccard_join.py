@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from obsframe.llm import tables, words
 from obsframe.llm.components import components
+from obsframe.llm.sorted_rows import Columns, whole_lists
 
 #: Counters for how common shingles are; a fixed number, whatever the corpus.
 COUNTERS = 1 << 18
@@ -160,34 +161,9 @@ def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]
     yield from joined()
 
 
-Columns = dict[str, np.ndarray]
-
-
-def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Columns of rows sorted by token, cut so that no token's rows are apart."""
-    held: list[Columns] = []
-
-    def joined() -> Columns:
-        return {name: np.concatenate([h[name] for h in held]) for name in held[0]}
-
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = {n: batch.column(n).to_numpy(zero_copy_only=False) for n in batch.schema.names}
-        token = columns["token"]
-        last = int(np.searchsorted(token, token[-1]))
-        if last or (held and held[-1]["token"][-1] != token[0]):
-            held.append({n: v[:last] for n, v in columns.items()})
-            yield joined()
-            held = []
-        held.append({n: v[last:] for n, v in columns.items()})
-    if held:
-        yield joined()
-
-
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by token and digest, those whose token several sets have; each set once."""
-    for rows in _whole_lists(batches):
+    for rows in whole_lists(batches, "token"):
         new = np.concatenate([[True], (np.diff(rows["token"]) != 0) | (np.diff(rows["digest"]) != 0)])
         same = np.diff(rows["token"][new]) == 0
         shared = np.flatnonzero(new)[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
@@ -230,7 +206,7 @@ def _candidates(like: Similarity, spanning: bool) -> Callable[[Iterator[pa.Recor
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_lists(batches):
+        for rows in whole_lists(batches, "token"):
             rows = {name: values.astype(np.int64) for name, values in rows.items()}
             edges = np.flatnonzero(np.concatenate([[True], np.diff(rows["token"]) != 0, [True]]))
             sizes = np.diff(edges)

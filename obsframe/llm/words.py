@@ -38,6 +38,11 @@ _LOWER[65:91] += 32
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A fixed random value for every byte, to hash runs of bytes by."""
+    return _BYTE_VALUES[data]
+
+
 @lru_cache(maxsize=2)
 def _powers(bits: int, inverse: bool) -> np.ndarray:
     steps = np.full(1 << bits, _INVERSE if inverse else _BASE, np.uint64)
@@ -77,7 +82,7 @@ class TextBlock:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        return run_hashes(_BYTE_VALUES[self.data], self.starts, self.ends)
+        return run_hashes(byte_values(self.data), self.starts, self.ends)
 
     @property
     def counts(self) -> np.ndarray:
