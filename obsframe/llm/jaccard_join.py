@@ -30,6 +30,8 @@ BLOCK = 512
 #: Lists up to this length are compared many at a time.
 SHORT = 4
 
+SKETCH_BITS = 2048
+
 POSTING = "token long, digest long, n int, place int, bits0 long, bits1 long"
 
 
@@ -230,24 +232,37 @@ def _by_token(rows: DataFrame) -> DataFrame:
 
 
 def _sets_of(docs: DataFrame, summaries: DataFrame, wanted: DataFrame, like: Similarity) -> DataFrame:
-    """(digest, shingles) of the wanted digests, read from one document each."""
+    """(digest, shingles, sketch) of the wanted digests, read from one document each.
+
+    The sketch has ``SKETCH_BITS`` bits, each the parity of the shingles that
+    fall on it, so two sketches never differ in more bits than their sets in
+    elements.
+    """
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in words.slices(batch):
-                sets = [s.view(np.int64) for s in shingle_sets(rows, like.words)]
-                yield pa.RecordBatch.from_arrays([rows.column("digest"), pa.array(sets, pa.list_(pa.int64()))], ["digest", "shingles"])
+                sets = shingle_sets(rows, like.words)
+                parity = [np.bincount(((s >> np.uint64(20)) % SKETCH_BITS).astype(np.int64), minlength=SKETCH_BITS) % 2 for s in sets]
+                sketches = [np.packbits(p.astype(np.uint8)).view(np.int64) for p in parity]
+                lists = [pa.array(x, pa.list_(pa.int64())) for x in ([s.view(np.int64) for s in sets], sketches)]
+                yield pa.RecordBatch.from_arrays([rows.column("digest"), *lists], ["digest", "shingles", "sketch"])
 
     source = summaries.join(wanted, "digest").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.join(source, "doc_id").select("digest", "text")
-    return texts.mapInArrow(shingles, "digest long, shingles array<long>")
+    return texts.mapInArrow(shingles, "digest long, shingles array<long>, sketch array<long>")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
-    """The pairs whose sets really have enough in common."""
-    a, b = (sets.select(F.col("digest").alias(x), F.col("shingles").alias(f"in_{x}")) for x in ("a", "b"))
+    """The pairs whose sets really have enough in common; sketches spare most others the comparison."""
+    sized = sets.select("digest", F.size("shingles").alias("n"), "sketch")
+    a, b = (sized.select(*(F.col(c).alias(f"{c}_{x}") for c in sized.columns)) for x in "ab")
+    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, n: s + n)
+    near = pairs.join(a, F.col("a") == F.col("digest_a")).join(b, F.col("b") == F.col("digest_b"))
+    near = near.where(apart * (100 + like.percent) <= (F.col("n_a") + F.col("n_b")) * (100 - like.percent)).select("a", "b")
+    a, b = (sets.select(F.col("digest").alias(x), F.col("shingles").alias(f"in_{x}")) for x in "ab")
     common = F.size(F.array_intersect("in_a", "in_b"))
-    return pairs.join(a, "a").join(b, "b").where(common * 100 >= (F.size("in_a") + F.size("in_b") - common) * like.percent).select("a", "b")
+    return near.join(a, "a").join(b, "b").where(common * 100 >= (F.size("in_a") + F.size("in_b") - common) * like.percent).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
