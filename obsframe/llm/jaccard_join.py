@@ -231,38 +231,56 @@ def _by_token(rows: DataFrame) -> DataFrame:
     return rows.repartition("token").sortWithinPartitions("token", "digest")
 
 
-def _sets_of(docs: DataFrame, summaries: DataFrame, wanted: DataFrame, like: Similarity) -> DataFrame:
-    """(digest, shingles, sketch) of the wanted digests, read from one document each.
+def _sketches(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Set size, and ``SKETCH_BITS`` bits, each the parity of the shingles that fall on it.
 
-    The sketch has ``SKETCH_BITS`` bits, each the parity of the shingles that
-    fall on it, so two sketches never differ in more bits than their sets in
-    elements.
+    Two sketches never differ in more bits than their sets in elements.
     """
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in words.slices(batch):
-                sets = shingle_sets(rows, like.words)
+                sets = shingle_sets(rows, size)
                 parity = [np.bincount(((s >> np.uint64(20)) % SKETCH_BITS).astype(np.int64), minlength=SKETCH_BITS) % 2 for s in sets]
-                sketches = [np.packbits(p.astype(np.uint8)).view(np.int64) for p in parity]
-                lists = [pa.array(x, pa.list_(pa.int64())) for x in ([s.view(np.int64) for s in sets], sketches)]
-                yield pa.RecordBatch.from_arrays([rows.column("digest"), *lists], ["digest", "shingles", "sketch"])
+                bits = pa.array([np.packbits(p.astype(np.uint8)).view(np.int64) for p in parity], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([rows.column("digest"), pa.array(list(map(len, sets)), pa.int32()), bits], ["digest", "n", "sketch"])
 
-    source = summaries.join(wanted, "digest").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(source, "doc_id").select("digest", "text")
-    return texts.mapInArrow(shingles, "digest long, shingles array<long>, sketch array<long>")
+    return sketch
+
+
+def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in words.slices(batch):
+                sets = pa.array([s.view(np.int64) for s in shingle_sets(rows, size)], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([rows.column("digest"), sets], ["digest", "shingles"])
 
+    return read
 
-def _verified(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
-    """The pairs whose sets really have enough in common; sketches spare most others the comparison."""
-    sized = sets.select("digest", F.size("shingles").alias("n"), "sketch")
-    a, b = (sized.select(*(F.col(c).alias(f"{c}_{x}") for c in sized.columns)) for x in "ab")
+
+def _both_ends(pairs: DataFrame, about: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the columns of ``about`` (digest, ...) for either end."""
+    for end in "ab":
+        named = about.select(F.col("digest").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in about.columns if c != "digest"))
+        pairs = pairs.join(named, end)
+    return pairs
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame:
+    """The pairs whose sets really have enough in common.
+
+    ``texts`` has a text for each digest. Sketches spare most other pairs the
+    comparison of whole sets.
+    """
     apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, n: s + n)
-    near = pairs.join(a, F.col("a") == F.col("digest_a")).join(b, F.col("b") == F.col("digest_b"))
-    near = near.where(apart * (100 + like.percent) <= (F.col("n_a") + F.col("n_b")) * (100 - like.percent)).select("a", "b")
-    a, b = (sets.select(F.col("digest").alias(x), F.col("shingles").alias(f"in_{x}")) for x in "ab")
-    common = F.size(F.array_intersect("in_a", "in_b"))
-    return near.join(a, "a").join(b, "b").where(common * 100 >= (F.size("in_a") + F.size("in_b") - common) * like.percent).select("a", "b")
+    sketched = _both_ends(pairs, texts.mapInArrow(_sketches(like.words), "digest long, n int, sketch array<long>"))
+    near = sketched.where(apart * (100 + like.percent) <= (F.col("n_a") + F.col("n_b")) * (100 - like.percent))
+    near = tables.stored(near.select("a", "b"), "near-pairs")
+    ends = near.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+    sets = texts.join(ends, "digest", "left_semi").mapInArrow(_sets(like.words), "digest long, shingles array<long>")
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    enough = common * 100 >= (F.size("shingles_a") + F.size("shingles_b") - common) * like.percent
+    return _both_ends(near, sets).where(enough).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
@@ -288,12 +306,13 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataF
     first = tables.stored(_by_token(alone).mapInArrow(_candidates(like, True), "a long, b long").distinct(), "pairs")
     # No set was in a group yet, so whatever may link at all is in one of these pairs.
     wanted = first.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    sets = tables.stored(_sets_of(docs, summaries, wanted, like), "candidate-sets")
-    links = tables.stored(_verified(first, sets, like), "set-links")
+    source = summaries.join(wanted, "digest").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    texts = tables.stored(docs.join(source, "doc_id").select("digest", "text"), "candidate-texts")
+    links = tables.stored(_verified(first, texts, like), "set-links")
     groups = components(links).withColumnRenamed("node", "digest").withColumnRenamed("component", "found")
     regrouped = shared.join(groups, "digest", "left").withColumn("group", F.coalesce("found", "digest")).drop("found")
     second = _by_token(regrouped).mapInArrow(_candidates(like, False), "a long, b long").distinct().join(first, ["a", "b"], "left_anti")
-    links = links.union(_verified(second, sets, like))
+    links = links.union(_verified(second, texts, like))
 
     least = summaries.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("least_id"))
     merged = components(links).withColumnRenamed("node", "digest")
