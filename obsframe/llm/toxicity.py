@@ -63,8 +63,9 @@ def _feature_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             rows, buckets = _features(words.word_block(part, words.LETTERS_DIGITS, lower=True))
             pairs = np.unique(rows.astype(np.uint64) << np.uint64(BUCKET_BITS) | buckets)
             cuts = np.searchsorted(pairs >> np.uint64(BUCKET_BITS), np.arange(len(part) + 1, dtype=np.uint64))
-            values = pa.array((pairs & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int32))
-            lists = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), values)
+            values = (pairs & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int32)
+            values = np.insert(values, cuts[1:], 1 << BUCKET_BITS)  # the intercept, last in every text
+            lists = pa.ListArray.from_arrays(pa.array((cuts + np.arange(len(cuts))).astype(np.int32)), pa.array(values))
             yield pa.RecordBatch.from_arrays([part.column("part"), part.column("label"), part.column("place"), lists], ["part", "label", "place", "buckets"])
 
 
@@ -78,7 +79,7 @@ def _fit_part(params: Ftrl) -> Callable[[pd.DataFrame], pd.DataFrame]:
             zs = z[at]
             return -np.sign(zs) * np.maximum(np.abs(zs) - l1, 0) / ((params.beta + np.sqrt(n[at])) / params.alpha + params.l2)
 
-        examples = [np.append(b, np.int32(size - 1)) for b in rows["buckets"]]
+        examples = rows["buckets"]
         limits = np.full(1 + max(map(len, examples)), params.l1)
         limits[-1] = 0.0  # the intercept, always last, is not shrunk
         for _ in range(params.epochs):

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once; a longer text makes a block of its own.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -51,7 +51,7 @@ def _powers(bits: int, inverse: bool) -> np.ndarray:
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    bits = max(22, int(n).bit_length())
+    bits = max(21, int(n).bit_length())
     return _powers(bits, False), _powers(bits, True)
 
 
