@@ -7,8 +7,8 @@ broadcast only when the table they derive from has at most ``max_rows`` rows;
 beyond that the join is left to a sort-merge join, whose skewed partitions
 adaptive execution splits.
 
-The check counts the base table once (the count stops after ``max_rows + 1``
-rows) and remembers the answer for that DataFrame, so a plan with several
+The check counts the base table once (in parallel, and for Parquet from the
+files' footers) and remembers the answer for that DataFrame, so a plan with several
 sides derived from the same table pays for one small job. Deriving a side by
 filtering, grouping, projecting or joining lookups on their unique keys never
 adds rows, so the base table's bound holds for the side too.
@@ -40,7 +40,7 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows; counted once per DataFrame and bound."""
     known = _checked.get(df)
     if known is None or known[0] != max_rows:
-        known = (max_rows, df.limit(max_rows + 1).count() <= max_rows)
+        known = (max_rows, df.count() <= max_rows)
         _checked[df] = known
     return known[1]
 

@@ -130,17 +130,17 @@ def _with_valid_to(values: DataFrame) -> DataFrame:
     return values.withColumn("valid_to", minus_seconds(F.col("time_tick"), F.col("offset_from_time_tick_s")))
 
 
-def fetch_land(sources: Sources, times: TimeGrid, keys: DataFrame | None = None) -> DataFrame:
+def fetch_land(sources: Sources, times: TimeGrid, keys: DataFrame | None = None, lookups: str = "inner") -> DataFrame:
     """Land-station values filed under each requested whole hour T (tick = T).
 
     Real-time rows only, from positions serving the key at T, whose position
     has a land identity valid at the tick. ``keys`` (station_key) restricts the
-    stations fetched.
+    stations fetched; ``lookups`` "left" also keeps series with unknown codes.
     """
     tick = F.col("time_tick")
     v = sources.stationary_observation_value.filter(F.col("real_time_store") & times.contains(tick))
     v = _with_valid_to(v).drop("real_time_store")
-    dim = checked_broadcast(series_dimension(sources, "stationary"), sources.series_context)
+    dim = checked_broadcast(series_dimension(sources, "stationary", lookups), sources.series_context)
     o = v.join(dim, "observation_master_id")
     o = keep_valid_at_tick(o, sources.wmo_station_identity, "provider_id", "time_tick")
     bridge = land_bridge(sources.wmo_station_identity)

@@ -106,16 +106,13 @@ class RuleSet:
         return spark.createDataFrame(rows, RULE_SCHEMA)
 
     @classmethod
-    def from_frame(cls, rules: DataFrame, rule_set: str, max_rules: int = 10_000) -> "RuleSet":
+    def from_frame(cls, rules: DataFrame, rule_set: str) -> "RuleSet":
         """The valid rules of one set of a loaded rule table (see ``sources.rule_files``)."""
         rows = (
             rules.filter((F.col("rule_set") == rule_set) & F.col("is_valid"))
             .orderBy("rule_order")
-            .limit(max_rules + 1)
             .collect()
         )
-        if len(rows) > max_rules:
-            raise ValueError(f"rule set {rule_set} has more than {max_rules} rules")
         return cls(
             rule_set,
             tuple(

@@ -105,9 +105,10 @@ def valid_at(t: Column) -> Column:
     return (F.col("validtime_from") <= t) & (F.coalesce(F.col("validtime_to"), ntz(FAR_FUTURE)) >= t)
 
 
-def identity_places(identity: DataFrame, place: DataFrame) -> DataFrame:
-    """Identity rows with the rounded coordinates of their position (NULL without a place row)."""
-    lat, lon, height = point_coordinates(F.col("stationary_position"))
+def identity_places(identity: DataFrame, place: DataFrame, rounded: bool = True) -> DataFrame:
+    """Identity rows with the coordinates of their position (NULL without a place row), rounded or as stored."""
+    point = F.col("stationary_position")
+    lat, lon, height = point_coordinates(point) if rounded else (point["y"], point["x"], point["z"])
     places = place.select("position_id", lat.alias("lat"), lon.alias("lon"), height.alias("height"))
     return identity.join(checked_broadcast(places, place), "position_id", "left")
 

@@ -86,8 +86,8 @@ def exported_stations(spark: SparkSession, source_dir: str, now: str = CATALOG_N
 
     sources = Sources.from_parquet(spark, source_dir)
     t = ntz(now)
-    land = catalog_at(identity_places(land_identity(sources.wmo_station_identity), sources.observation_place), t)
-    air = catalog_at(identity_places(icao_identity(sources.icao_station_identity), sources.observation_place), t)
+    land = catalog_at(identity_places(land_identity(sources.wmo_station_identity), sources.observation_place, rounded=False), t)
+    air = catalog_at(identity_places(icao_identity(sources.icao_station_identity), sources.observation_place, rounded=False), t)
     ships = ship_keys(sources.ship_sender).select(
         "station_key", *[F.lit(None).cast(c).alias(n) for n, c in (("name", "string"), ("lat", "double"), ("lon", "double"), ("height", "double"))]
     )

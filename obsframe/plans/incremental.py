@@ -51,7 +51,8 @@ PROFILE_STORE_SCHEMA = T.StructType(
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The stored rows, or an empty frame when the store does not exist yet."""
     try:
-        return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        rows = spark.read.parquet(path).where("station_key is not null")
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
@@ -78,6 +79,9 @@ def _save(spark: SparkSession, path: str, stored: DataFrame, fresh: DataFrame, r
     old = stored.withColumn(DATE_COLUMN, F.to_date("obs_time")).join(touched, DATE_COLUMN, "left_semi")
     merged = old.drop(DATE_COLUMN).join(replaced.select(*PAIR), PAIR, "left_anti").unionByName(fresh)
     merged = merged.checkpoint()
+    # A date left without rows would keep its old files, so it gets a row of no station.
+    emptied = touched.join(merged.select(F.to_date("obs_time").alias(DATE_COLUMN)), DATE_COLUMN, "left_anti")
+    merged = merged.unionByName(emptied.select(F.col(DATE_COLUMN).cast("timestamp_ntz").alias("obs_time")), allowMissingColumns=True)
     write_by_date(merged, path, mode="overwrite")
 
 

@@ -102,7 +102,7 @@ def providers_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     s = _sources(spark, source_dir)
     times = hourly_span()
-    bridge = land_bridge(s.wmo_station_identity)
+    bridge = land_bridge(s.wmo_station_identity).where("last_valid_to is not null")  # an unset end never qualifies
     # The hours a provider serves end at the last grid time before its validity ends.
     last_served = F.least(ntz(times.last), times.floor_on_grid(minus_seconds(F.col("last_valid_to"), 1)))
     hours = F.when(
@@ -289,7 +289,7 @@ def land_status(spark: SparkSession, source_dir: str, t: str = DEFAULT_T) -> Dat
 
 def land_status_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per land station and hour with fetched values: how many, and the first one's automation code."""
-    obs = fetch_land(_sources(spark, source_dir), hourly_span())
+    obs = fetch_land(_sources(spark, source_dir), hourly_span(), lookups="left")
     h = fold_snapshot(obs.withColumn("rule_order", F.lit(None).cast("int")).withColumn("display_value", F.col("value")), RuleSet("none"))
     return h.select("station_key", "obs_time", "n_values", F.col("first.automation_code").alias("environment_id"))
 
@@ -297,12 +297,16 @@ def land_status_archive(spark: SparkSession, source_dir: str) -> DataFrame:
 def completed_temperatures(spark: SparkSession, source_dir: str, t: str = DEFAULT_T) -> DataFrame:
     """Every land station at T with its latest parameter-1 value in kelvin; stations without one
     are padded with has_data false and NULL."""
-    from obsframe.operators.rules import Rule
-
-    rules = RuleSet("temperature_k", (Rule(1, "temperature", 1),))
     sources = _sources(spark, source_dir)
-    found = surface_snapshot(sources, rules, TimeGrid.single(t), (WMO,), include_silent=False, units=())
-    found = found.filter(F.col("temperature").isNotNull()).select("station_key", "obs_time", "temperature")
+    values = sources.stationary_observation_value.where((F.col("time_tick") == ntz(t)) & F.col("observation_value").isNotNull())
+    series = sources.series_context.where("platform = 'stationary' and parameter_id = 1").select("observation_master_id", "position_id")
+    serving = land_bridge(sources.wmo_station_identity).where(serves_at(ntz(t))).select("station_key", "position_id")
+    stations = serving.join(series, "position_id").select("station_key", "observation_master_id")
+    latest = F.max(
+        F.struct("value_version_number", minus_seconds(F.col("time_tick"), F.col("offset_from_time_tick_s")), "observation_master_id", F.col("observation_value").alias("value"))
+    )
+    found = values.join(stations, "observation_master_id").groupBy("station_key").agg(latest.alias("latest"))
+    found = found.select("station_key", ntz(t).alias("obs_time"), F.col("latest.value").alias("temperature"))
     catalog = land_keys(sources.wmo_station_identity).select("station_key")
     joined = catalog.join(found, "station_key", "left")
     return joined.select(

@@ -2,9 +2,9 @@
 -- coordinates of the smallest position valid at 2025-02-01 00:00 (DuckDB).
 WITH place AS (
   SELECT position_id,
-         CAST(round(CAST(stationary_position.y AS DECIMAL(18, 6)), 2) AS DOUBLE) AS lat,
-         CAST(round(CAST(stationary_position.x AS DECIMAL(18, 6)), 2) AS DOUBLE) AS lon,
-         CAST(round(CAST(stationary_position.z AS DECIMAL(18, 6)), 2) AS DOUBLE) AS height
+         stationary_position.y AS lat,
+         stationary_position.x AS lon,
+         stationary_position.z AS height
   FROM observation_place
 ),
 ident AS (

@@ -6,10 +6,6 @@ WITH bridge AS (
 dim AS (
   SELECT s.observation_master_id, s.position_id
   FROM series_context s
-  JOIN observed_parameter p ON p.parameter_id = s.parameter_id
-  JOIN statistics_formula f ON f.statistics_formula_id = s.statistics_formula_id
-  JOIN level_combination lc ON lc.level_combination_id = s.level_combination_id
-  JOIN level_parameter lp ON lp.level_parameter_id = lc.level_parameter_id
   WHERE s.platform = 'stationary'
 ),
 fetched AS (

@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 
 from obsframe.operators.stations import ICAO, SHIP, WMO, number_by_key
 from obsframe.sources.store import Sources
+from obsframe.sources.text_lines import read_numbered_lines
 
 
 def query_text(spark: SparkSession, path: str) -> str:
     """The first non-blank, non-directive line of a small query file."""
-    for row in spark.read.text(path).limit(1000).collect():
-        line = row.value.strip()
-        if line and "obssource" not in line:
-            return line
-    raise ValueError(f"no query in {path}")
+    line = F.trim("line")
+    first = read_numbered_lines(spark, path).where((line != "") & ~line.contains("obssource")).orderBy("line_no").select(line.alias("line")).first()
+    if first is None:
+        raise ValueError(f"no query in {path}")
+    return first.line
 
 
 def stations_from_query_file(

@@ -71,7 +71,7 @@ def read_rule_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
     data = lines.filter((F.col("line_no") > 1) & (F.trim("line") != ""))
     data = data.join(F.broadcast(headers), "path").withColumn(
-        "__cells", F.map_from_arrays(F.col("__header"), F.slice(F.split("line", ";"), 1, F.size("__header")))
+        "__cells", F.map_from_arrays(F.col("__header"), F.transform("__header", lambda _, i: F.get(F.split("line", ";"), i)))
     )
 
     def cell(name: str) -> Column:

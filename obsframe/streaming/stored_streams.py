@@ -101,7 +101,8 @@ def profile_batch(
         return
     from obsframe.operators.observations import with_band_times
 
-    arrived = with_band_times(raw, day_times).select("obs_time").distinct()
+    # Only the touched dates were read in full; others keep what is stored for them.
+    arrived = with_band_times(raw, day_times).where(F.to_date("obs_time").isin(dates)).select("obs_time").distinct()
     keys = land_keys(sources.wmo_station_identity).select("station_key")
     pairs = keys.select("station_key", day_times.explode()).join(arrived, "obs_time", "left_semi")
     prof = sounding_profiles(sources.replace(aerosond_observation_value=raw), rules, day_times, pairs=pairs)

@@ -11,7 +11,7 @@ from obsframe.plans import rulesets
 from obsframe.plans.incremental import refresh_land_snapshots, refresh_profiles, snapshot_skeleton
 from obsframe.plans.surface import surface_snapshot
 from obsframe.schemas import SOURCE_SCHEMAS
-from obsframe.streaming.jobs import land_snapshot_stream
+from obsframe.streaming.jobs import land_snapshot_stream, profile_stream
 from tests.tiny_store import ROWS, T12, at, tiny_sources
 
 RULES = rulesets.SURFACE
@@ -115,3 +115,26 @@ def test_stream_in_batches_equals_batch_and_survives_restart(spark, tmp_path):
     again = rows_by_pair(land_snapshot_stream(spark, str(tables), work_dir=work, source_path=str(source)))
     assert again == table
     assert spark.read.parquet(work + "/table").filter(F.col("station_key") == "1001").count() == 2
+
+
+def test_refresh_clears_a_date_that_lost_its_values(spark, tmp_path):
+    sources = tiny_sources(spark)
+    path = str(tmp_path / "store")
+    assert rows_by_pair(refresh_land_snapshots(sources, path, RULES, HOURS))[("1001", T12)].has_data
+    emptied = sources.replace(stationary_observation_value=sources.stationary_observation_value.limit(0))
+    again = rows_by_pair(refresh_land_snapshots(emptied, path, RULES, HOURS, refresh=True))
+    assert len(again) == 6 and not any(r.has_data for r in again.values())
+
+
+def test_late_rows_of_distant_dates_keep_the_profiles_between(spark, sf_small, tmp_path):
+    levels = spark.read.parquet(f"{sf_small}/aerosond_observation_value.parquet").where("time_tick < '2025-01-27'")
+    late = F.to_date("time_tick").isin("2025-01-05", "2025-01-25") & (F.col("observation_master_id") % 2 == 0)
+    got = []
+    for name, parts in (("whole", [levels]), ("late", [levels.where(~late), levels.where(late)])):
+        source = tmp_path / name
+        source.mkdir()
+        for i, part in enumerate(parts):
+            part.toPandas().to_parquet(source / f"{i}.parquet", coerce_timestamps="us")
+        rows = profile_stream(spark, sf_small, work_dir=str(tmp_path / f"{name}-work"), source_path=str(source))
+        got.append({(r.station_key, r.obs_time, r.has_data, len(r.levels)) for r in rows.collect()})
+    assert got[0] == got[1]

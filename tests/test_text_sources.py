@@ -10,7 +10,7 @@ from obsframe.functions.timefuncs import TimeGrid
 from obsframe.operators.rules import RuleSet
 from obsframe.operators.stations import WMO
 from obsframe.plans.surface import surface_snapshot
-from obsframe.sources.query_catalog import stations_from_query_file
+from obsframe.sources.query_catalog import query_text, stations_from_query_file
 from obsframe.sources.rule_files import read_rule_files
 from obsframe.sources.station_files import read_station_files
 from tests.tiny_store import T12, tiny_sources
@@ -138,3 +138,14 @@ def test_catalog_reader_picks_the_file_kind(spark, tmp_path):
     assert from_query == [(1, "ENGM"), (2, "engm ")]
     with pytest.raises(ValueError):
         read_catalog(spark, query)
+
+
+def test_query_after_many_blank_lines_is_found(spark, tmp_path):
+    path = _write(tmp_path / "late.sql", [""] * 1500 + ["obssource=WMO", "SELECT 1", "SELECT 2"])
+    assert query_text(spark, path) == "SELECT 1"
+
+
+def test_short_rule_lines_have_null_fields(spark, tmp_path):
+    path = _write(tmp_path / "short.txt", ["rule_order;name;parameter_id;unit", "1;wind;4;metre_per_second", "2;cut", "3;dew;2"])
+    rows = {r.name: (r.parameter_id, r.unit, r.is_valid) for r in read_rule_files(spark, path).collect()}
+    assert rows == {"wind": (4, "metre_per_second", True), "cut": (None, None, False), "dew": (2, None, True)}
