@@ -2,10 +2,11 @@
 
 An exact similarity join in the manner of prefix filtering. All sets are read
 in one order, rare and long shingles first; two sets can only be similar if they
-share a shingle among their first few. The lists of sets behind those shingles are
-searched in blocks sorted by position, and blocks whose positions already rule
-out a link are skipped. Within a list, a set that is close to an earlier one
-takes over its group: only pairs that would join two groups are looked at.
+share several shingles among their first ones. The lists of sets behind those
+shingles are searched in blocks sorted by position, and blocks whose positions
+already rule out a link are skipped. Within a list, a set that is close to an
+earlier one takes over its group: only pairs that would join two groups are
+looked at. Pairs that meet in too few lists are dropped before any set is read.
 """
 
 from __future__ import annotations
@@ -42,8 +43,13 @@ class Similarity:
     words: int = 5
     percent: int = 80
 
+    def meetings(self, n: np.ndarray | int) -> np.ndarray | int:
+        """How many of its first shingles a set of ``n`` shares at least with a larger set that it links to."""
+        return np.minimum(1 + n // 64, -(-self.percent * n // 100))
+
     def prefix(self, n: int) -> int:
-        return n - -(-self.percent * n // 100) + 1
+        """How many first shingles that takes: all but those which may come after the last of the meetings."""
+        return n - -(-self.percent * n // 100) + int(self.meetings(n))
 
     def may_link(self, difference: np.ndarray, both: np.ndarray) -> np.ndarray:
         """Whether sets of ``both`` elements together can differ in ``difference`` elements."""
@@ -108,6 +114,9 @@ def _shingle_counts(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 def _postings(common: Broadcast, like: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The first shingles of every distinct set, each with a 128-bit parity sketch of the set.
 
+    ``place`` is how many of the shingles before this one a linked set lacks at
+    least, if this is one of their first meetings.
+
     The order is the same for all sets: shingles of common counters last, long
     ones first, since long runs rarely recur by chance.
     """
@@ -129,7 +138,7 @@ def _postings(common: Broadcast, like: Similarity) -> Callable[[Iterator[pa.Reco
                     upper = ((shingles >> np.uint64(46)) & np.uint64(1)).astype(bool)
                     bits = [np.bitwise_xor.reduce(spots[~upper], initial=np.uint64(0)), np.bitwise_xor.reduce(spots[upper], initial=np.uint64(0))]
                     same = lambda value, kind: np.full(length, value, kind)
-                    for part, values in zip(parts, (shingles[order], same(digest, np.uint64), same(n, np.int32), np.arange(length, dtype=np.int32), same(bits[0], np.uint64), same(bits[1], np.uint64))):
+                    for part, values in zip(parts, (shingles[order], same(digest, np.uint64), same(n, np.int32), np.maximum(np.arange(length, dtype=np.int32) + 1 - np.int32(like.meetings(n)), 0), same(bits[0], np.uint64), same(bits[1], np.uint64))):
                         part.append(values)
                 if parts[0]:
                     joined = [np.concatenate(p) for p in parts]
@@ -201,7 +210,7 @@ def _long_list(rows: Columns, like: Similarity, spanning: bool) -> Iterator[tupl
 
 
 def _candidates(like: Similarity, spanning: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of sets from different groups that share a token and may link.
+    """Pairs of sets from different groups that share a token and may link, with how many they share and must share.
 
     With ``spanning``, a pair of a longer list joins its groups at once, the
     closest pairs first, so a list of m sets gives fewer than m pairs.
@@ -221,12 +230,24 @@ def _candidates(like: Similarity, spanning: bool) -> Callable[[Iterator[pa.Recor
             for k in np.flatnonzero(sizes > SHORT):
                 one = slice(edges[k], edges[k + 1])
                 pairs += [(a + edges[k], b + edges[k]) for a, b in _long_list({n: v[one] for n, v in rows.items()}, like, spanning)]
-            ends = np.unique(np.sort([rows["digest"][np.concatenate(side)] for side in zip(*pairs)], axis=0), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
+            a, b = (np.concatenate(side) for side in zip(*pairs))
+            least = like.meetings(np.minimum(rows["n"][a], rows["n"][b]))
+            ends = np.sort([rows["digest"][a], rows["digest"][b]], axis=0)
+            order = np.lexsort(ends[::-1])
+            ends, least = ends[:, order], least[order]
+            new = np.flatnonzero(np.concatenate([[True], (np.diff(ends) != 0).any(axis=0)])[: len(least)])
+            shared = np.diff(np.append(new, len(least)))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*ends[:, new], shared, least[new])], ["a", "b", "shared", "least"])
 
     return search
 
 
+def _meeting(rows: DataFrame, like: Similarity, spanning: bool) -> DataFrame:
+    """Candidate pairs (a, b) from the lists in ``rows``, and whether they meet ``often`` enough to link."""
+    pairs = _by_token(rows).mapInArrow(_candidates(like, spanning), "a long, b long, shared long, least long")
+    return pairs.groupBy("a", "b").agg((F.sum("shared") >= F.min("least")).alias("often"))
+
+
 def _by_token(rows: DataFrame) -> DataFrame:
     return rows.repartition("token").sortWithinPartitions("token", "digest")
 
@@ -303,15 +324,16 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataF
     shared = tables.stored(_by_token(postings).mapInArrow(_shared, POSTING), "shared-shingles")
 
     alone = shared.withColumn("group", F.col("digest"))
-    first = tables.stored(_by_token(alone).mapInArrow(_candidates(like, True), "a long, b long").distinct(), "pairs")
+    first = tables.stored(_meeting(alone, like, spanning=True), "pairs")
     # No set was in a group yet, so whatever may link at all is in one of these pairs.
     wanted = first.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
     source = summaries.join(wanted, "digest").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     texts = tables.stored(docs.join(source, "doc_id").select("digest", "text"), "candidate-texts")
-    links = tables.stored(_verified(first, texts, like), "set-links")
+    tried = first.where("often").select("a", "b")
+    links = tables.stored(_verified(tried, texts, like), "set-links")
     groups = components(links).withColumnRenamed("node", "digest").withColumnRenamed("component", "found")
     regrouped = shared.join(groups, "digest", "left").withColumn("group", F.coalesce("found", "digest")).drop("found")
-    second = _by_token(regrouped).mapInArrow(_candidates(like, False), "a long, b long").distinct().join(first, ["a", "b"], "left_anti")
+    second = _meeting(regrouped, like, spanning=False).where("often").select("a", "b").join(tried, ["a", "b"], "left_anti")
     links = links.union(_verified(second, texts, like))
 
     least = summaries.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("least_id"))
