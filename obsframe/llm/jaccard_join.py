@@ -34,6 +34,7 @@ SHORT = 4
 SKETCH_BITS = 2048
 
 POSTING = "token long, digest long, n int, place int, bits0 long, bits1 long"
+PAIR = "a long, b long, shared long, least long"
 
 
 @dataclass(frozen=True)
@@ -147,38 +148,32 @@ def _postings(common: Broadcast, like: Similarity) -> Callable[[Iterator[pa.Reco
     return post
 
 
-def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-    """Whole lists of one token each from batches sorted by token, without those of a single row."""
-    held: list[dict[str, np.ndarray]] = []
-
-    def joined() -> Iterator[dict[str, np.ndarray]]:
-        if sum(len(h["token"]) for h in held) > 1:
-            yield {k: np.concatenate([h[k] for h in held]) for k in held[0]}
-
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = {n: batch.column(n).to_numpy(zero_copy_only=False) for n in batch.schema.names}
-        edges = np.concatenate([[0], np.flatnonzero(np.diff(columns["token"])) + 1, [batch.num_rows]])
-        if held and held[0]["token"][0] != columns["token"][0]:
-            yield from joined()
-            held = []
-        long = np.flatnonzero((np.diff(edges) > 1) | (np.arange(len(edges) - 1) == 0) | (np.arange(len(edges) - 1) == len(edges) - 2))
-        for i in long:
-            if i and held:
-                yield from joined()
-                held = []
-            held.append({k: v[edges[i] : edges[i + 1]] for k, v in columns.items()})
-    yield from joined()
-
-
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared(rows: Columns) -> Columns:
     """Of rows sorted by token and digest, those whose token several sets have; each set once."""
-    for rows in whole_lists(batches, "token"):
-        new = np.concatenate([[True], (np.diff(rows["token"]) != 0) | (np.diff(rows["digest"]) != 0)])
-        same = np.diff(rows["token"][new]) == 0
-        shared = np.flatnonzero(new)[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
-        yield pa.RecordBatch.from_arrays([pa.array(v[shared]) for v in rows.values()], list(rows))
+    new = np.concatenate([[True], (np.diff(rows["token"]) != 0) | (np.diff(rows["digest"]) != 0)])
+    same = np.diff(rows["token"][new]) == 0
+    shared = np.flatnonzero(new)[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
+    return {name: values[shared] for name, values in rows.items()}
+
+
+def _shared_and_pairs(like: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Shared postings, and the spanning pairs among them while each set is a group of its own.
+
+    A row is one or the other and has nulls in the other's columns, so that both
+    come out of one pass over the sorted lists.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_lists(batches, "token"):
+            shared = _shared(rows)
+            pairs = _pairs(shared | {"group": shared["digest"]}, like, spanning=True)
+            columns = {name: pa.array(values) for name, values in shared.items()}
+            for mine, others in ((columns, pairs), (pairs, columns)):
+                size = len(next(iter(mine.values())))
+                filled = mine | {name: pa.nulls(size, values.type) for name, values in others.items()}
+                yield pa.RecordBatch.from_pydict({name: filled[name] for name in (*columns, *pairs)})
+
+    return search
 
 
 def _may_link(rows: Columns, a: np.ndarray, b: np.ndarray, like: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -209,49 +204,53 @@ def _long_list(rows: Columns, like: Similarity, spanning: bool) -> Iterator[tupl
                     yield order[p : p + 1], order[q : q + 1]
 
 
-def _candidates(like: Similarity, spanning: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _pairs(rows: Columns, like: Similarity, spanning: bool) -> dict[str, pa.Array]:
     """Pairs of sets from different groups that share a token and may link, with how many they share and must share.
 
     With ``spanning``, a pair of a longer list joins its groups at once, the
     closest pairs first, so a list of m sets gives fewer than m pairs.
     """
+    rows = {name: values.astype(np.int64) for name, values in rows.items()}
+    edges = np.flatnonzero(np.concatenate([[True], np.diff(rows["token"]) != 0, [True]])) if len(rows["token"]) else np.zeros(1, np.int64)
+    sizes = np.diff(edges)
+    in_short = np.repeat(sizes <= SHORT, sizes)
+    pairs = []
+    for gap in range(1, SHORT):
+        a = np.flatnonzero(in_short[:-gap] & (rows["token"][gap:] == rows["token"][:-gap]))
+        a = a[_may_link(rows, a, a + gap, like)[0]]
+        pairs.append((a, a + gap))
+    for k in np.flatnonzero(sizes > SHORT):
+        one = slice(edges[k], edges[k + 1])
+        pairs += [(a + edges[k], b + edges[k]) for a, b in _long_list({n: v[one] for n, v in rows.items()}, like, spanning)]
+    a, b = (np.concatenate(side) for side in zip(*pairs))
+    least = like.meetings(np.minimum(rows["n"][a], rows["n"][b]))
+    ends = np.sort([rows["digest"][a], rows["digest"][b]], axis=0)
+    order = np.lexsort(ends[::-1])
+    ends, least = ends[:, order], least[order]
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(ends) != 0).any(axis=0)])[: len(least)])
+    shared = np.diff(np.append(new, len(least)))
+    return {"a": pa.array(ends[0, new]), "b": pa.array(ends[1, new]), "shared": pa.array(shared), "least": pa.array(least[new])}
+
+
+def _candidates(like: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """All pairs that may link between the groups in lists of postings."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_lists(batches, "token"):
-            rows = {name: values.astype(np.int64) for name, values in rows.items()}
-            edges = np.flatnonzero(np.concatenate([[True], np.diff(rows["token"]) != 0, [True]]))
-            sizes = np.diff(edges)
-            in_short = np.repeat(sizes <= SHORT, sizes)
-            pairs = []
-            for gap in range(1, SHORT):
-                a = np.flatnonzero(in_short[:-gap] & (rows["token"][gap:] == rows["token"][:-gap]))
-                a = a[_may_link(rows, a, a + gap, like)[0]]
-                pairs.append((a, a + gap))
-            for k in np.flatnonzero(sizes > SHORT):
-                one = slice(edges[k], edges[k + 1])
-                pairs += [(a + edges[k], b + edges[k]) for a, b in _long_list({n: v[one] for n, v in rows.items()}, like, spanning)]
-            a, b = (np.concatenate(side) for side in zip(*pairs))
-            least = like.meetings(np.minimum(rows["n"][a], rows["n"][b]))
-            ends = np.sort([rows["digest"][a], rows["digest"][b]], axis=0)
-            order = np.lexsort(ends[::-1])
-            ends, least = ends[:, order], least[order]
-            new = np.flatnonzero(np.concatenate([[True], (np.diff(ends) != 0).any(axis=0)])[: len(least)])
-            shared = np.diff(np.append(new, len(least)))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*ends[:, new], shared, least[new])], ["a", "b", "shared", "least"])
+            yield pa.RecordBatch.from_pydict(_pairs(rows, like, spanning=False))
 
     return search
 
 
-def _meeting(rows: DataFrame, like: Similarity, spanning: bool) -> DataFrame:
-    """Candidate pairs (a, b) from the lists in ``rows``, and whether they meet ``often`` enough to link."""
-    pairs = _by_token(rows).mapInArrow(_candidates(like, spanning), "a long, b long, shared long, least long")
-    return pairs.groupBy("a", "b").agg((F.sum("shared") >= F.min("least")).alias("often"))
-
-
 def _by_token(rows: DataFrame) -> DataFrame:
     return rows.repartition("token").sortWithinPartitions("token", "digest")
 
 
+def _meeting(pairs: DataFrame) -> DataFrame:
+    """Each candidate pair (a, b) once, and whether it meets ``often`` enough to link."""
+    return pairs.groupBy("a", "b").agg((F.sum("shared") >= F.min("least")).alias("often"))
+
+
 def _sketches(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Set size, and ``SKETCH_BITS`` bits, each the parity of the shingles that fall on it.
 
@@ -321,10 +320,10 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataF
     counts[counted["counter"]] = counted["n"]
     common = spark.sparkContext.broadcast(counts > 2 * counts.mean() + 2)
     postings = docs.mapInArrow(_postings(common, like), POSTING)
-    shared = tables.stored(_by_token(postings).mapInArrow(_shared, POSTING), "shared-shingles")
+    searched = tables.stored(_by_token(postings).mapInArrow(_shared_and_pairs(like), f"{POSTING}, {PAIR}"), "shared-shingles")
+    shared = searched.where("token is not null").drop("a", "b", "shared", "least")
 
-    alone = shared.withColumn("group", F.col("digest"))
-    first = tables.stored(_meeting(alone, like, spanning=True), "pairs")
+    first = tables.stored(_meeting(searched.where("a is not null")), "pairs")
     # No set was in a group yet, so whatever may link at all is in one of these pairs.
     wanted = first.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
     source = summaries.join(wanted, "digest").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
@@ -333,7 +332,7 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataF
     links = tables.stored(_verified(tried, texts, like), "set-links")
     groups = components(links).withColumnRenamed("node", "digest").withColumnRenamed("component", "found")
     regrouped = shared.join(groups, "digest", "left").withColumn("group", F.coalesce("found", "digest")).drop("found")
-    second = _meeting(regrouped, like, spanning=False).where("often").select("a", "b").join(tried, ["a", "b"], "left_anti")
+    second = _meeting(_by_token(regrouped).mapInArrow(_candidates(like), PAIR)).where("often").select("a", "b").join(tried, ["a", "b"], "left_anti")
     links = links.union(_verified(second, texts, like))
 
     least = summaries.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("least_id"))
