@@ -107,12 +107,11 @@ def exported_stations(spark: SparkSession, source_dir: str, now: str = CATALOG_N
 def mixed_catalog(catalog: DataFrame) -> DataFrame:
     """Number a catalog of several types 1..N as one list, as a mixed station file is:
     land stations first, then airports, then ships, each type in its own order."""
-    from obsframe.operators.stations import number_in_order
-
-    type_rank = F.when(F.col("station_type") == WMO, 1).when(F.col("station_type") == ICAO, 2).otherwise(3)
-    ranked = catalog.withColumnRenamed("station_id", "type_station_id")
-    numbered = number_in_order(ranked, [], type_rank, [type_rank, F.col("type_station_id")], "station_id")
-    return numbered.drop("type_station_id")
+    later = F.when(F.col("station_type") == WMO, F.array(F.lit(ICAO), F.lit(SHIP))).when(F.col("station_type") == ICAO, F.array(F.lit(SHIP)))
+    sizes = catalog.groupBy("station_type").count()
+    before = sizes.select(F.explode(later).alias("station_type"), "count").groupBy("station_type").agg(F.sum("count").alias("before"))
+    placed = catalog.join(F.broadcast(before), "station_type", "left")  # at most one row for each type
+    return placed.withColumn("station_id", F.col("station_id") + F.coalesce("before", F.lit(0))).drop("before")
 
 
 def deduplicated_catalogs(spark: SparkSession, source_dir: str) -> DataFrame:

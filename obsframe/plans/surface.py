@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from obsframe.functions.timefuncs import TimeGrid
 from obsframe.operators.joins import checked_broadcast
 from obsframe.operators.observations import fetch
-from obsframe.operators.pivot import fold_snapshot
+from obsframe.operators.pivot import KEYS, fold_snapshot
 from obsframe.operators.rules import DEFAULT_UNITS, RuleSet, convert_units, match_first_rule
 from obsframe.operators.stations import (
     ICAO,
@@ -119,8 +119,8 @@ def surface_snapshot(
     fetched; with ``include_silent`` every catalog station still gets a row,
     unselected ones looking exactly like silent ones. Without it only stations
     with fetched values appear. ``pairs`` (station_type, station_key, obs_time)
-    restricts the fold to those pairs; its shuffle keys are the fold's, so the
-    restriction adds no exchange.
+    restricts the result to those pairs; they meet the folded rows, which are far
+    fewer than the values and already lie on the same keys.
     """
     parts = []
     for st in station_types:
@@ -131,10 +131,11 @@ def surface_snapshot(
         if include_silent:
             grid = catalog_grid(sources, st, times, with_coordinates and st != SHIP)
             rows = rows.unionByName(grid, allowMissingColumns=True)
-        if pairs is not None:
-            rows = rows.join(pairs.filter(F.col("station_type") == st), ["station_type", "station_key", "obs_time"], "left_semi")
         extra = [F.min("cat_coord").alias("cat_coord")] if include_silent and with_coordinates and st != SHIP else []
-        parts.append(_finish(fold_snapshot(rows, rules, extra=extra), st, rules))
+        folded = fold_snapshot(rows, rules, extra=extra)
+        if pairs is not None:
+            folded = folded.join(pairs.filter(F.col("station_type") == st), KEYS, "left_semi")
+        parts.append(_finish(folded, st, rules))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
