@@ -187,11 +187,14 @@ def _long_list(rows: Columns, like: Similarity, spanning: bool) -> Iterator[tupl
     order = np.argsort(rows["place"], kind="stable")
     rows = {name: values[order] for name, values in rows.items()}
     n, place, group = rows["n"], rows["place"], rows["group"]
+    largest = np.maximum.accumulate(n[::-1])[::-1]  # from each row to the end of the list
     for i in range(0, len(n), BLOCK):
         for j in range(i, len(n), BLOCK):
             a, b = np.arange(i, min(i + BLOCK, len(n)))[:, None], np.arange(j, min(j + BLOCK, len(n)))[None, :]
+            if not like.may_link(place[i] + place[j], n[a].max() + largest[j]):
+                break  # places only grow from here on, and no later set is larger
             if not like.may_link(place[i] + place[j], n[a].max() + n[b].max()):
-                break  # places only grow from here on
+                continue
             possible, apart = _may_link(rows, a, b, like)
             x, y = np.nonzero(possible & (a < b))
             if not spanning:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from obsframe.llm.components import components
-from obsframe.llm.jaccard_join import Similarity, keep_one_of_each, similar_documents
+from obsframe.llm.jaccard_join import Similarity, _pairs, keep_one_of_each, similar_documents
 
 
 def shingles(text, size):
@@ -57,6 +58,18 @@ def test_groups_equal_all_pairs(spark, like):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), want[i]) for i, s in sets.items()} and len(got) == len(rows)
 
 
+@pytest.mark.parametrize("spanning", [False, True])
+def test_large_sets_meet_behind_many_small_ones(spanning):
+    """Two large sets may differ in more places than the small ones that stand between them in a list."""
+    small = 1500
+    n = np.array([1000, *[500] * small, 1008])
+    place = np.array([85, *[86] * small, 93])
+    digest = np.arange(len(n))
+    rows = {"token": np.zeros(len(n)), "digest": digest, "n": n, "place": place, "bits0": digest * 0, "bits1": digest * 0, "group": digest}
+    found = _pairs(rows, Similarity(5, 80), spanning)
+    assert (0, small + 1) in zip(found["a"].to_pylist(), found["b"].to_pylist())
+
+
 def test_one_of_each_stays(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", 1), (2, "A b c d e f", 2), (3, None, 3), (4, "", 4)], "doc_id long, text string, n int")
     assert sorted(r.doc_id for r in keep_one_of_each(docs).collect()) == [1, 3, 4]
