@@ -27,7 +27,7 @@ SPAN = "array<struct<first:int,last:int>>"
 class ItemAutomaton:
     """Generalised suffix automaton of word sequences, with the windows that count as a match."""
 
-    def __init__(self, items: list[tuple[object, str | None]], window: int):
+    def __init__(self, items: list[tuple[object, str | None]], window: int, shortest: int = 1):
         self.next: list[dict[int, int]] = [{}]
         self.link, self.longest = [-1], [0]
         self.ids: dict[bytes, int] = {}
@@ -35,6 +35,8 @@ class ItemAutomaton:
         block = words.split(*words.text_bytes(pa.array([t for _, t in items], pa.string())), words.LETTERS_DIGITS, True)
         for row, (item, _) in enumerate(items):
             span = range(block.word_offsets[row], block.word_offsets[row + 1])
+            if len(span) < shortest:
+                continue
             sequence = [self.ids.setdefault(block.word(i), len(self.ids)) for i in span]
             self._add(sequence)
             size = min(window, len(sequence))
@@ -128,11 +130,11 @@ def _as_spans(rows: list[list[tuple[int, int]]]) -> list[list[dict[str, int]]]:
     return [[{"first": first, "last": last} for first, last in spans] for spans in rows]
 
 
-def _marker(items: Broadcast, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _marker(items: Broadcast, window: int, shortest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Adds this pass's hits to the columns n_words, hit_words, hit_bytes and hit_items."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = ItemAutomaton(items.value, window)
+        automaton = ItemAutomaton(items.value, window, shortest)
         for batch in batches:
             for rows in words.slices(batch):
                 block = words.word_block(rows, words.LETTERS_DIGITS, lower=True)
@@ -161,14 +163,14 @@ def _marker(items: Broadcast, window: int) -> Callable[[Iterator[pa.RecordBatch]
     return mark
 
 
-def mark_benchmark_text(texts: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def mark_benchmark_text(texts: DataFrame, benchmark: DataFrame, window: int = 10, shortest: int = 1) -> DataFrame:
     """Find benchmark passages in ``texts`` (any columns and ``text``).
 
     Words are runs of ASCII digits, letters (lower-cased) and non-ASCII
     characters. A text word is hit inside any occurrence of ``window``
     consecutive words of an item; an item with fewer words counts as one
-    window, one without words or with a null text never matches. A null or
-    empty text has no words and no hits.
+    window, one without words, with a null text or with fewer than ``shortest``
+    words never matches. A null or empty text has no words and no hits.
 
     Returns the rows of ``texts`` with struct column ``leak``: ``n_words``,
     ``hit_words`` and ``hit_bytes`` (merged spans of word and byte positions),
@@ -188,7 +190,7 @@ def mark_benchmark_text(texts: DataFrame, benchmark: DataFrame, window: int = 10
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).distinct().collect()
         sent = spark.sparkContext.broadcast([tuple(r) for r in part])
-        inner = inner.mapInArrow(_marker(sent, window), inner.schema)
+        inner = inner.mapInArrow(_marker(sent, window, shortest), inner.schema)
         if passes > 1:
             inner = tables.stored(inner, "benchmark-pass")
     leak = F.struct("n_words", "hit_words", "hit_bytes", "hit_items").alias("leak")
@@ -214,14 +216,16 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([columns.get(n, batch.column(n)) for n in names], names)
 
 
-def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_coverage: float = 0.5) -> DataFrame:
+def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_coverage: float = 0.5, shortest: int = 8) -> DataFrame:
     """Cut benchmark passages out of ``docs``; columns stay as they are.
 
     A text with more than ``max_coverage`` of its words hit is mostly benchmark
-    and goes as a whole. Clean texts, null and empty ones pass unchanged. A
+    and goes as a whole. Items with fewer than ``shortest`` words, or ``window``
+    if that is smaller, are ignored: a common word or phrase that happens to be
+    an answer stands in many texts that never saw the benchmark. Clean texts, null and empty ones pass unchanged. A
     column ``n_chars`` follows the new text.
     """
-    marked = mark_benchmark_text(docs, benchmark, window)
+    marked = mark_benchmark_text(docs, benchmark, window, min(shortest, window))
     kept = marked.where(hit_word_count() <= F.col("leak.n_words") * max_coverage)
     columns = {c: F.col(f"`{c}`") for c in docs.columns}
     if "n_chars" in columns:  # left null where the text changes

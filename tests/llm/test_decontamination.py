@@ -57,6 +57,15 @@ def test_removal_keeps_clean_texts_and_cuts_passages(spark):
     assert {r.doc_id: r.n_chars for r in out} == {0: 42, 2: 5, 3: None}
 
 
+def test_short_answers_are_reported_but_stay_in_texts(spark):
+    question = "which river runs through the old town today"
+    bench = spark.createDataFrame([(0, "yes"), (1, "New York"), (2, question)], "item_id long, text string")
+    rows = [(0, "Yes, yes."), (1, "We moved to New York and said yes to it"), (2, f"A guide asked us {question} and nobody in the group knew what to say")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_benchmark_text(docs, bench).collect()} == dict(rows[:2]) | {2: "A guide asked us  and nobody in the group knew what to say"}
+    assert {r.doc_id: r.leak.hit_items for r in mark_benchmark_text(docs, bench).collect()} == {0: ["0"], 1: ["0", "1"], 2: ["2"]}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(0, "some words")], "doc_id long, text string")
     bench = spark.createDataFrame([], "item_id long, text string")
