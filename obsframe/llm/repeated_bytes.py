@@ -3,7 +3,9 @@
 Equal strings lie in segments with the same anchor (see ``segments``). Copies
 of a whole segment go at once. Of different segments with a common anchor, each
 is read once; their windows are compared by rolling hashes in the order of
-their places, so every string's first place is known and stays.
+their places, so every string's first place is known and stays. That happens in
+one task for each anchor, unless very many segments have it: their windows are
+spread by hash, and the first place of each hash is found by aggregation.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from obsframe.llm.segments import Cut, Tokens, shared_segments
 from obsframe.llm.sorted_rows import whole_lists
 
 RUN = 32
+#: Segments with one anchor that one task may compare.
+TOGETHER = 1000
 
 
 def _byte_tokens(rows: pa.RecordBatch) -> Tokens:
@@ -27,6 +31,15 @@ def _byte_tokens(rows: pa.RecordBatch) -> Tokens:
     return Tokens(words.byte_values(data), offsets)
 
 
+def _window_hashes(contents: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Segment, place in it and hash of every window of segments with ``counts`` windows."""
+    data = words.byte_values(np.frombuffer(b"".join(contents), np.uint8))
+    row = np.repeat(np.arange(len(counts)), counts)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    start = np.repeat(np.cumsum(counts + size - 1) - (counts + size - 1), counts) + place
+    return row, place, words.run_hashes(data, start, start + size)
+
+
 def _later_places(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Spans of windows that another segment of the same anchor has at an earlier place."""
 
@@ -34,12 +47,7 @@ def _later_places(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         for rows in whole_lists(batches, "anchor"):
             if not len(rows["anchor"]):
                 continue
-            counts, contents = rows["windows"].astype(np.int64), rows["content"]
-            data = words.byte_values(np.frombuffer(b"".join(contents), np.uint8))
-            row = np.repeat(np.arange(len(counts)), counts)
-            place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            start = np.repeat(np.cumsum(counts + size - 1) - (counts + size - 1), counts) + place
-            hashes = words.run_hashes(data, start, start + size)
+            row, place, hashes = _window_hashes(rows["content"], rows["windows"].astype(np.int64), size)
             order = np.argsort(hashes, kind="stable")  # equal windows stay in the order of their places
             later = np.zeros(len(row), bool)
             later[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
@@ -52,6 +60,37 @@ def _later_places(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return find
 
 
+def _windows(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row for every window of the segments."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            columns = {n: batch.column(n).to_numpy(zero_copy_only=False) for n in ("first", "windows", "content")}
+            row, place, hashes = _window_hashes(columns["content"], columns["windows"].astype(np.int64), size)
+            same = pa.array(row)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("anchor").take(same), pa.array(hashes.view(np.int64)), batch.column("doc_id").take(same), pa.array(columns["first"][row] + place)], ["anchor", "hash", "doc_id", "first"]
+            )
+
+    return split
+
+
+def _later_windows(segments: DataFrame, size: int) -> DataFrame:
+    """(doc_id, first, last) of every window that has an equal one at an earlier place.
+
+    Windows of one hash are combined before they are shuffled, so no task holds
+    all segments of an anchor.
+    """
+    kind = dict(segments.dtypes)["doc_id"]
+    windows = segments.mapInArrow(_windows(size), f"anchor long, hash long, doc_id {kind}, first long")
+    leads = windows.groupBy("anchor", "hash").agg(F.min(F.struct("doc_id", "first")).alias("lead"), F.count("*").alias("n"))
+    repeated = tables.stored(leads.where("n > 1").drop("n"), "first-windows")
+    later = windows.join(repeated, ["anchor", "hash"]).where(F.struct("doc_id", "first") != F.col("lead"))
+    return later.select("doc_id", "first", (F.col("first") + size).alias("last"))
+
+
 def _contents(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,7 +99,7 @@ def _contents(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 first, count = (fields.field(n).to_numpy() for n in ("first", "windows"))
                 content = [raw[a : a + n + size - 1] for a, n in zip(first.tolist(), count.tolist())]
                 same = batch.column("doc_id").take(pa.array(np.full(len(first), row)))
-                yield pa.RecordBatch.from_arrays([same, pa.array(first), pa.array(count), fields.field("anchor"), pa.array(content, pa.binary())], ["doc_id", "first", "windows", "anchor", "content"])
+                yield pa.RecordBatch.from_arrays([same, pa.array(first), pa.array(count), fields.field("anchor"), fields.field("crowded"), pa.array(content, pa.binary())], ["doc_id", "first", "windows", "anchor", "crowded", "content"])
 
     return read
 
@@ -72,12 +111,14 @@ def later_spans(docs: DataFrame, size: int = 100) -> DataFrame:
     """
     kind = dict(docs.dtypes)["doc_id"]
     shared = shared_segments(docs, Cut(size, RUN, _byte_tokens))
-    lists = shared.where("mixed and leads").groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows", "anchor")).alias("segments"))
-    contents = docs.select("doc_id", "text").join(lists, "doc_id").mapInArrow(_contents(size), f"doc_id {kind}, first int, windows smallint, anchor long, content binary")
-    by_place = contents.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first")
+    lists = shared.where("mixed and leads").groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows", "anchor", (F.col("crowd") > TOGETHER).alias("crowded"))).alias("segments"))
+    contents = docs.select("doc_id", "text").join(lists, "doc_id").mapInArrow(_contents(size), f"doc_id {kind}, first int, windows smallint, anchor long, crowded boolean, content binary")
+    contents = tables.stored(contents, "segment-contents")
+    by_place = contents.where("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first")
     some = by_place.mapInArrow(_later_places(size), f"doc_id {kind}, first long, last long")
     whole = shared.where("not leads").select("doc_id", F.col("first").cast("long"), (F.col("first") + F.col("windows") + (size - 1)).cast("long").alias("last"))
-    return whole.union(some).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    many = _later_windows(contents.where("crowded"), size)
+    return whole.union(some).union(many).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -82,7 +82,8 @@ def shared_segments(docs: DataFrame, cut: Cut) -> DataFrame:
 
     Columns: doc_id, first (window), windows, digest; ``copies``, how many
     segments are equal to this one; ``leads``, whether it is the first of them
-    by doc_id and place; ``mixed``, whether different segments share the anchor.
+    by doc_id and place; ``mixed``, whether different segments share the anchor;
+    ``crowd``, how many segments have it.
     """
     kind = dict(docs.dtypes)["doc_id"]
     found = docs.select("doc_id", "text").mapInArrow(_segment_rows(cut), f"doc_id {kind}, first int, windows smallint, anchor long, digest long")
@@ -90,6 +91,7 @@ def shared_segments(docs: DataFrame, cut: Cut) -> DataFrame:
     counted = found.repartition("anchor").select(
         "*", F.count("*").over(equal).alias("copies"), F.min(F.struct("doc_id", "first")).over(equal).alias("lead"),
         (F.min("digest").over(same_anchor) != F.max("digest").over(same_anchor)).alias("mixed"),
+        F.count("*").over(same_anchor).alias("crowd"),
     )
     kept = counted.where("copies > 1 or mixed").withColumn("leads", F.struct("doc_id", "first") == F.col("lead"))
     return tables.stored(kept.drop("lead"), "shared-segments")

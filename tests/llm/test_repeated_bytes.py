@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
+import pytest
+
+from obsframe.llm import repeated_bytes
 from obsframe.llm.repeated_bytes import count_later_bytes
 
 
@@ -21,7 +25,9 @@ def plain(rows, size):
     return out
 
 
-def test_first_places_stay(spark):
+@pytest.mark.parametrize("together", [2, repeated_bytes.TOGETHER])
+def test_first_places_stay(spark, monkeypatch, together):
+    monkeypatch.setattr(repeated_bytes, "TOGETHER", together)
     rng = random.Random(9)
     some = lambda low, high: "".join(rng.choice("abcdeé ") for _ in range(rng.randint(low, high)))
     passages = [some(40, 160) for _ in range(8)]
@@ -32,3 +38,23 @@ def test_first_places_stay(spark):
         got = count_later_bytes(docs, size).collect()
         assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == plain(rows, size) and len(got) == len(rows)
     assert count_later_bytes(docs.limit(0)).count() == 0
+
+
+def test_no_task_compares_all_surroundings_of_a_passage(spark, monkeypatch):
+    most, compare = 1000, repeated_bytes._later_places
+
+    def limited(size):
+        def watched(batches):
+            for batch in batches:
+                assert max(Counter(batch.column("anchor").to_pylist()).values(), default=0) <= most
+                yield batch
+
+        return lambda batches: compare(size)(watched(batches))
+
+    monkeypatch.setattr(repeated_bytes, "_later_places", limited)
+    rng = random.Random(4)
+    some = lambda length: "".join(rng.choice("abcdefgh ") for _ in range(length))
+    passage = some(110)
+    rows = [(i, some(70) + passage + some(70)) for i in range(most + 200)]
+    got = count_later_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == plain(rows, 100)
