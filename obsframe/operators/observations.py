@@ -96,7 +96,7 @@ def series_dimension(sources: Sources, platform: str, how: str = "inner") -> Dat
     return s.select(*cols)
 
 
-def _canonical(df: DataFrame, station_type: str) -> DataFrame:
+def canonical_rows(df: DataFrame, station_type: str) -> DataFrame:
     """Project joined rows onto ``FETCHED``; expects value, series and key columns."""
     return df.select(
         F.lit(station_type).alias("station_type"),
@@ -126,7 +126,7 @@ def _canonical(df: DataFrame, station_type: str) -> DataFrame:
     )
 
 
-def _with_valid_to(values: DataFrame) -> DataFrame:
+def with_valid_to(values: DataFrame) -> DataFrame:
     return values.withColumn("valid_to", minus_seconds(F.col("time_tick"), F.col("offset_from_time_tick_s")))
 
 
@@ -139,7 +139,7 @@ def fetch_land(sources: Sources, times: TimeGrid, keys: DataFrame | None = None,
     """
     tick = F.col("time_tick")
     v = sources.stationary_observation_value.filter(F.col("real_time_store") & times.contains(tick))
-    v = _with_valid_to(v).drop("real_time_store")
+    v = with_valid_to(v).drop("real_time_store")
     dim = checked_broadcast(series_dimension(sources, "stationary", lookups), sources.series_context)
     o = v.join(dim, "observation_master_id")
     o = keep_valid_at_tick(o, sources.wmo_station_identity, "provider_id", "time_tick")
@@ -149,7 +149,7 @@ def fetch_land(sources: Sources, times: TimeGrid, keys: DataFrame | None = None,
     b = checked_broadcast(bridge, sources.wmo_station_identity).alias("b")
     o = o.join(b, (F.col("provider_id") == F.col("b.position_id")) & serves_at(tick))
     o = o.withColumns({"obs_time": tick, "ref_time": tick, "lat": F.lit(None).cast("double"), "lon": F.lit(None).cast("double")})
-    return _canonical(o, WMO)
+    return canonical_rows(o, WMO)
 
 
 def fetch_icao(sources: Sources, times: TimeGrid, keys: DataFrame | None = None) -> DataFrame:
@@ -162,7 +162,7 @@ def fetch_icao(sources: Sources, times: TimeGrid, keys: DataFrame | None = None)
     lo = plus_seconds(floor_hour(ntz(times.start)), 3600)
     hi = plus_seconds(floor_hour(ntz(times.last)), 3600)
     v = sources.stationary_observation_value.filter(F.col("real_time_store") & tick.between(lo, hi))
-    v = _with_valid_to(v).drop("real_time_store")
+    v = with_valid_to(v).drop("real_time_store")
     v = v.filter((plus_seconds(floor_hour(F.col("valid_to")), 3600) == tick) & times.contains(F.col("valid_to")))
     dim = checked_broadcast(series_dimension(sources, "stationary"), sources.series_context)
     o = v.join(dim, "observation_master_id")
@@ -180,14 +180,14 @@ def fetch_icao(sources: Sources, times: TimeGrid, keys: DataFrame | None = None)
             "lon": F.lit(None).cast("double"),
         }
     )
-    return _canonical(o, ICAO)
+    return canonical_rows(o, ICAO)
 
 
 def fetch_ship(sources: Sources, times: TimeGrid, keys: DataFrame | None = None) -> DataFrame:
     """Ship values filed under each requested hour, with each row's own rounded position."""
     tick = F.col("time_tick")
     v = sources.ship_observation_value.filter(times.contains(tick))
-    v = _with_valid_to(v).withColumns({"lat": round2(F.col("lat")), "lon": round2(F.col("lon"))})
+    v = with_valid_to(v).withColumns({"lat": round2(F.col("lat")), "lon": round2(F.col("lon"))})
     dim = checked_broadcast(series_dimension(sources, "ship"), sources.series_context)
     o = v.join(dim, "observation_master_id")
     bridge = ship_bridge(sources.ship_sender)
@@ -196,7 +196,7 @@ def fetch_ship(sources: Sources, times: TimeGrid, keys: DataFrame | None = None)
     b = checked_broadcast(bridge, sources.ship_sender).alias("b")
     o = o.join(b, F.col("provider_id") == F.col("b.sender_id"))
     o = o.withColumns({"obs_time": tick, "ref_time": F.col("valid_to")})
-    return _canonical(o, SHIP)
+    return canonical_rows(o, SHIP)
 
 
 def with_band_times(values: DataFrame, times: TimeGrid, half_width_s: int = BAND_S, out: str = "obs_time") -> DataFrame:
@@ -230,7 +230,7 @@ def fetch_sounding(sources: Sources, times: TimeGrid, keys: DataFrame | None = N
     value row; ref_time is T. A launch within 3 h of two times belongs to both.
     """
     v = with_band_times(sources.aerosond_observation_value, times)
-    v = _with_valid_to(v)
+    v = with_valid_to(v)
     dim = checked_broadcast(series_dimension(sources, "aerosond"), sources.series_context)
     o = v.join(dim, "observation_master_id")
     lp = F.broadcast(sources.level_parameter.select("level_parameter_id", F.col("unit_name").alias("level_unit")))
@@ -241,7 +241,7 @@ def fetch_sounding(sources: Sources, times: TimeGrid, keys: DataFrame | None = N
     b = checked_broadcast(bridge, sources.wmo_station_identity).alias("b")
     o = o.join(b, (F.col("provider_id") == F.col("b.position_id")) & serves_at(F.col("obs_time")))
     o = o.withColumns({"level_type": F.col("level_parameter_id") + 1000, "ref_time": F.col("obs_time")})
-    return _canonical(o, WMO)
+    return canonical_rows(o, WMO)
 
 
 def fetch(sources: Sources, station_type: str, times: TimeGrid, keys: DataFrame | None = None) -> DataFrame:

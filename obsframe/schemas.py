@@ -105,6 +105,15 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# What users keep: their station lists and rule files, one row a line, and what they ask for.
+USER_SCHEMAS = {
+    "station_list_line": _schema(("line_id", T.LongType()), ("list_id", T.LongType()), ("line", T.StringType())),
+    "parameter_rule_line": _schema(("line_id", T.LongType()), ("rule_file_id", T.LongType()), ("line", T.StringType())),
+    "plot_request": _schema(
+        ("request_id", T.LongType()), ("list_id", T.LongType()), ("rule_file_id", T.LongType()), ("obs_time", NTZ)
+    ),
+}
+
 # The platform a value table's series must have.
 VALUE_TABLE_PLATFORM = {
     "stationary_observation_value": "stationary",

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from obsframe.operators.joins import checked_broadcast
 from obsframe.sources.text_lines import read_numbered_lines
 
 # Statistic aliases, compared case-insensitively: alias -> statistic name.
@@ -63,19 +64,22 @@ def statistic_name(text: Column) -> Column:
     return F.coalesce(F.try_element_at(aliases, F.lower(F.trim(text))), text)
 
 
-def read_rule_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Load rule files into the rule table (``RULE_COLUMNS``), one row per data line."""
-    lines = read_numbered_lines(spark, paths)
-    headers = lines.filter(F.col("line_no") == 1).select(
-        "path", F.transform(F.split("line", ";"), lambda h: F.lower(F.trim(h))).alias("__header")
-    )
-    data = lines.filter((F.col("line_no") > 1) & (F.trim("line") != ""))
-    data = data.join(F.broadcast(headers), "path").withColumn(
-        "__cells", F.map_from_arrays(F.col("__header"), F.transform("__header", lambda _, i: F.get(F.split("line", ";"), i)))
+def parse_rule_lines(lines: DataFrame) -> DataFrame:
+    """The rule table (``path``, ``line_no`` and ``RULE_COLUMNS``) of numbered lines (path, file, line_no, line).
+
+    The first line of each path is its header. Of columns with one name the
+    first counts, and columns without a name are never read.
+    """
+    headers = lines.groupBy("path").agg(
+        F.min("line_no").alias("__first"),
+        F.transform(F.split(F.min_by("line", "line_no"), ";"), lambda h: F.lower(F.trim(h))).alias("__header"),
     )
+    data = lines.filter(F.trim("line") != "").join(checked_broadcast(headers), "path").filter(F.col("line_no") > F.col("__first"))
+    data = data.withColumn("__cells", F.split("line", ";"))
 
     def cell(name: str) -> Column:
-        raw = F.try_element_at(F.col("__cells"), F.lit(name))
+        place = F.array_position("__header", F.lit(name)).cast("int") - 1
+        raw = F.when(place >= 0, F.get("__cells", place))
         return F.when(F.trim(raw) != "", raw)
 
     parsed = {
@@ -96,4 +100,9 @@ def read_rule_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     rules = data.select("path", "line_no", *[c.alias(n) for n, c in parsed.items()], (parses & present).alias("__ok"))
     first_of_name = Window.partitionBy("rule_set", "name").orderBy("path", "line_no")
     repeated = F.col("name").isNotNull() & (F.row_number().over(first_of_name) > 1)
-    return rules.withColumn("is_valid", F.col("__ok") & ~repeated).select(*RULE_COLUMNS)
+    return rules.withColumn("is_valid", F.col("__ok") & ~repeated).select("path", "line_no", *RULE_COLUMNS)
+
+
+def read_rule_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Load rule files into the rule table (``RULE_COLUMNS``), one row per data line."""
+    return parse_rule_lines(read_numbered_lines(spark, paths)).select(*RULE_COLUMNS)

@@ -11,7 +11,8 @@ A mixed file switches type with directive lines containing ``obssource``;
 the type is found by case-sensitive substring with precedence FLIGHT > SHIP >
 ICAO > WMO, and is WMO before any directive. Directive and blank lines are not
 stations. Names keep their quotes and spaces; numbers that are empty or do
-not parse are NULL; coordinates may also be degrees and minutes ('54 14N').
+not parse are NULL; in legacy lines and mixed files coordinates may also be
+degrees and minutes ('54 14N').
 Stations are numbered 1..N per file in line order.
 """
 
@@ -61,7 +62,8 @@ def f(arr: Column, i: int) -> Column:
     return F.get(arr, i)
 
 
-def _parsed(line: Column, station_type: Column, legacy_without_semicolon: bool) -> dict[str, Column]:
+def _parsed(line: Column, station_type: Column, legacy_without_semicolon: bool, mixed: bool) -> dict[str, Column]:
+    degrees = coordinate_field if mixed else decimal_field
     semi = F.split(line, ";")
     comma = F.split(line, ",")
     is_legacy = ~line.contains(";") if legacy_without_semicolon else F.lit(False)
@@ -79,14 +81,14 @@ def _parsed(line: Column, station_type: Column, legacy_without_semicolon: bool)
     )
     lat = (
         F.when(is_legacy, coordinate_field(f(comma, 2)))
-        .when(station_type == WMO, coordinate_field(f(semi, 3)))
-        .when(station_type == ICAO, coordinate_field(f(semi, 2)))
+        .when(station_type == WMO, degrees(f(semi, 3)))
+        .when(station_type == ICAO, degrees(f(semi, 2)))
         .when(station_type == SHIP, F.lit(0.0))
     )
     lon = (
         F.when(is_legacy, coordinate_field(f(comma, 3)))
-        .when(station_type == WMO, coordinate_field(f(semi, 4)))
-        .when(station_type == ICAO, coordinate_field(f(semi, 3)))
+        .when(station_type == WMO, degrees(f(semi, 4)))
+        .when(station_type == ICAO, degrees(f(semi, 3)))
         .when(station_type == SHIP, F.lit(0.0))
     )
     height = (
@@ -122,7 +124,7 @@ def parse_station_lines(lines: DataFrame, station_type: str | None = None, legac
         typed = lines.withColumn("__type", F.lit(station_type))
     stations = typed.filter(~is_directive & (F.trim(line) != ""))
     stations = number_lines(stations, "station_id")
-    fields = _parsed(line, F.col("__type"), legacy_without_semicolon)
+    fields = _parsed(line, F.col("__type"), legacy_without_semicolon, mixed=station_type is None)
     return stations.select("path", "file", "line_no", "station_id", *[c.alias(n) for n, c in fields.items()])
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from obsframe.operators.joins import checked_broadcast
 from obsframe.operators.stations import number_in_order
 
 
@@ -28,6 +29,19 @@ def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
     return numbered.drop("__scan_row")
 
 
+def numbered_table(rows: DataFrame, file: str, order: str = "line_id", line: str = "line") -> DataFrame:
+    """Lines that are kept as table rows, in the form of ``read_numbered_lines``.
+
+    ``order`` is a unique whole number that ascends through each file; the rows
+    may come in any order. Runs of 65,536 such numbers are the splits, so no
+    task ever holds more of a file than that.
+    """
+    return rows.select(
+        F.col(file).alias("path"), F.col(file).cast("string").alias("file"), F.shiftright(order, 16).alias("split"),
+        F.col(order).alias("line_no"), F.col(line).alias("line"),
+    )
+
+
 def number_lines(lines: DataFrame, out: str) -> DataFrame:
     """Number the given (already filtered) lines 1..N per file, in line order."""
     return number_in_order(lines, ["path"], F.col("split"), [F.col("line_no")], out)
@@ -49,7 +63,7 @@ def carry_forward(lines: DataFrame, value: Column, out: str) -> DataFrame:
     splits = df.select("path", "split").distinct().join(last_per_split, ["path", "split"], "left")
     before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     carried = splits.select("path", "split", F.last("__split_last", ignorenulls=True).over(before).alias("__carried"))
-    out_df = df.join(F.broadcast(carried), ["path", "split"], "left")
+    out_df = df.join(checked_broadcast(carried), ["path", "split"], "left")
     return out_df.withColumn(out, F.coalesce(F.col("__in_split"), F.col("__carried"))).drop(
         v, "__in_split", "__carried"
     )

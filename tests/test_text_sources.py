@@ -32,7 +32,10 @@ def test_land_file_fields_blank_lines_and_coordinates(spark, tmp_path):
     assert [r.station_key for r in rows] == ["1001", "1002", "3005"]
     assert [r.name for r in rows] == ["Old Field", "'Quoted' ", "Short"]
     assert rows[0].lat == 60.5 and rows[0].lon == 10.5 and rows[0].height == 6.0
-    assert rows[1].lat == pytest.approx(54 + 14 / 60) and rows[1].lon == pytest.approx(-6.5) and rows[1].height is None
+    assert rows[1].lat is None and rows[1].lon is None and rows[1].height is None
+    # Degrees and minutes are for legacy lines and mixed files.
+    mixed = _rows(read_station_files(spark, path))
+    assert mixed[1].lat == pytest.approx(54 + 14 / 60) and mixed[1].lon == pytest.approx(-6.5)
     assert rows[2].lat is None and rows[2].height is None
 
 
@@ -149,3 +152,9 @@ def test_short_rule_lines_have_null_fields(spark, tmp_path):
     path = _write(tmp_path / "short.txt", ["rule_order;name;parameter_id;unit", "1;wind;4;metre_per_second", "2;cut", "3;dew;2"])
     rows = {r.name: (r.parameter_id, r.unit, r.is_valid) for r in read_rule_files(spark, path).collect()}
     assert rows == {"wind": (4, "metre_per_second", True), "cut": (None, None, False), "dew": (2, None, True)}
+
+
+def test_rule_file_columns_without_a_name_or_with_a_repeated_one(spark, tmp_path):
+    path = _write(tmp_path / "odd.txt", ["rule_order;name;parameter_id;name;;", "1;temperature;1;other;x;y", "2;wind;4"])
+    rows = {r.rule_order: (r.name, r.parameter_id, r.is_valid) for r in read_rule_files(spark, path).collect()}
+    assert rows == {1: ("temperature", 1, True), 2: ("wind", 4, True)}
