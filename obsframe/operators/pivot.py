@@ -38,6 +38,12 @@ def first_order() -> Column:
     )
 
 
+def first_place() -> Column:
+    """Where a ship's first value was taken; of values equal but for the automation code, the smallest place."""
+    taken = F.struct("data_version", "valid_to", "observation_master_id", "value", "lat", "lon")
+    return F.min(F.when(F.col("observation_master_id").isNotNull(), taken)).alias("place")
+
+
 def cell_aggregates(rules: RuleSet, value: str = "display_value") -> list[Column]:
     """One aggregate per rule: the value of its winning observation."""
     out = []

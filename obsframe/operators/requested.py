@@ -18,7 +18,7 @@ from obsframe.operators.joins import checked_broadcast
 from obsframe.operators.observations import BAND_S, FETCHED, SOUNDING, canonical_rows, series_dimension, with_valid_to
 from obsframe.operators.resolve import icao_bridge, keep_valid_at_tick, land_bridge, serves_at, ship_bridge
 from obsframe.operators.stations import ICAO, SHIP, WMO
-from obsframe.plans.tables import stored
+from obsframe.session import stored
 from obsframe.sources.store import Sources
 
 

@@ -15,6 +15,7 @@ from obsframe.functions.geo import point_coordinates
 from obsframe.functions.timefuncs import ntz
 from obsframe.operators.joins import checked_broadcast
 from obsframe.schemas import STATION
+from obsframe.session import stored
 
 WMO, ICAO, SHIP = "WMO", "ICAO", "SHIP"
 FAR_FUTURE = "9999-12-31 23:59:59"
@@ -159,12 +160,6 @@ def number_in_order(
     )
 
 
-def key_bucket(station_type: Column, station_key: Column) -> Column:
-    """Order-preserving bucket of a key: the WMO block for land, the first two characters otherwise."""
-    land_block = F.lpad(F.floor(station_key.try_cast("bigint") / 1000).cast("string"), 12, "0")
-    return F.when(station_type == WMO, land_block).otherwise(F.substring(station_key, 1, 2))
-
-
 def key_order(station_type: Column, station_key: Column) -> list[Column]:
     """Catalog order: land keys as numbers, other keys as strings by code point."""
     land_number = F.when(station_type == WMO, station_key.try_cast("bigint"))
@@ -172,10 +167,16 @@ def key_order(station_type: Column, station_key: Column) -> list[Column]:
 
 
 def number_by_key(df: DataFrame, out: str, start: int = 1, partition_cols: list[str] | None = None) -> DataFrame:
-    """Number a keyed catalog per station type in key order."""
+    """Number a keyed catalog per station type in key order.
+
+    The catalog is dealt into ranges of keys of about equal size, whatever the
+    keys look like, and stored, so that the ranges stay as they are while their
+    rows are counted and ranked.
+    """
     parts = partition_cols if partition_cols is not None else ["station_type"]
-    st, sk = F.col("station_type"), F.col("station_key")
-    return number_in_order(df, parts, key_bucket(st, sk), key_order(st, sk), out, start)
+    order = key_order(F.col("station_type"), F.col("station_key"))
+    ranges = stored(df.repartitionByRange(*parts, *order).withColumn("__range", F.spark_partition_id()), "ranges")
+    return number_in_order(ranges, parts, F.col("__range"), order, out, start).drop("__range")
 
 
 def conform_stations(df: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def exported_stations(spark: SparkSession, source_dir: str, now: str = CATALOG_N
     ships have none. Environment id and both flags are 0.
     """
     from obsframe.plans.export import station_tuples
-    from obsframe.session import new_work_dir
+    from obsframe.session import new_work_dir, stored
 
     sources = Sources.from_parquet(spark, source_dir)
     t = ntz(now)
@@ -98,7 +98,7 @@ def exported_stations(spark: SparkSession, source_dir: str, now: str = CATALOG_N
     )
     numbered = number_by_key(catalog, "station_id").select(*CATALOG_COLUMNS)
     rows = full_station_rows(numbered, "export").withColumn("is_static", F.lit(False))
-    out = station_tuples(rows).select("station_type", "station_key", "tuple")
+    out = stored(station_tuples(rows).select("station_type", "station_key", "tuple"), "tuples")
     path = out_path or new_work_dir(spark, "stations_export") + "/text"
     out.select("tuple").write.mode("overwrite").text(path)
     return out

@@ -418,14 +418,15 @@ def normalized_observation_table(spark: SparkSession, source_dir: str, out_path:
 def value_table_checks(spark: SparkSession, source_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Counts per value table (rows, orphans, repeats, superseded versions, NULL values).
 
-    Orphan rows are written to a quarantine table, one folder per value table.
+    Orphan rows are written to a quarantine table, one folder per value table. Files
+    without the declared columns and types end the job.
     """
     from obsframe.operators.values import orphans, table_checks
     from obsframe.session import new_work_dir
 
-    s = _sources(spark, source_dir)
-    base = quarantine_path or new_work_dir(spark, "quarantine")
     tables = ["stationary_observation_value", "ship_observation_value", "aerosond_observation_value"]
+    s = Sources.verified_parquet(spark, source_dir, [*tables, "series_context"])
+    base = quarantine_path or new_work_dir(spark, "quarantine")
     for table in tables:
         orphans(s, table).write.mode("overwrite").parquet(f"{base}/{table}")
     out = table_checks(s, tables[0])

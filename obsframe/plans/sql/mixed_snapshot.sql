@@ -93,7 +93,7 @@ firsts AS (
            PARTITION BY station_type, station_key, obs_time
            ORDER BY value_version_number ASC NULLS FIRST, valid_to ASC NULLS FIRST,
                     observation_master_id ASC NULLS FIRST, observation_value ASC NULLS FIRST,
-                    station_operating_mode ASC NULLS FIRST, lat ASC NULLS FIRST, lon ASC NULLS FIRST) AS rn
+                    lat ASC NULLS FIRST, lon ASC NULLS FIRST) AS rn
   FROM allv
 ),
 head AS (

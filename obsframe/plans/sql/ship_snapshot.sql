@@ -54,7 +54,7 @@ firsts AS (
   SELECT station_key, lat, lon, valid_to, row_number() OVER (PARTITION BY station_key
            ORDER BY value_version_number ASC NULLS FIRST, valid_to ASC NULLS FIRST,
                     observation_master_id ASC NULLS FIRST, observation_value ASC NULLS FIRST,
-                    station_operating_mode ASC NULLS FIRST, lat ASC NULLS FIRST, lon ASC NULLS FIRST) AS rn
+                    lat ASC NULLS FIRST, lon ASC NULLS FIRST) AS rn
   FROM fetched
 ),
 head AS (SELECT station_key, min(valid_to) AS report_time, count(*) AS n FROM fetched GROUP BY station_key)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from obsframe.functions.timefuncs import TimeGrid
 from obsframe.operators.joins import checked_broadcast
 from obsframe.operators.observations import fetch
-from obsframe.operators.pivot import KEYS, fold_snapshot
+from obsframe.operators.pivot import KEYS, first_place, fold_snapshot
 from obsframe.operators.rules import DEFAULT_UNITS, RuleSet, convert_units, match_first_rule
 from obsframe.operators.stations import (
     ICAO,
@@ -80,8 +80,8 @@ def _finish(folded: DataFrame, station_type: str, rules: RuleSet) -> DataFrame:
     else:
         report_time = F.coalesce(F.col("earliest_valid_to"), F.col("obs_time"))
     if station_type == SHIP:
-        lat = F.when(has_data, F.col("first.lat")).otherwise(F.lit(0.0))
-        lon = F.when(has_data, F.col("first.lon")).otherwise(F.lit(0.0))
+        lat = F.when(has_data, F.col("place.lat")).otherwise(F.lit(0.0))
+        lon = F.when(has_data, F.col("place.lon")).otherwise(F.lit(0.0))
     elif "cat_coord" in folded.columns:
         lat, lon = F.col("cat_coord.lat"), F.col("cat_coord.lon")
     else:
@@ -132,6 +132,8 @@ def surface_snapshot(
             grid = catalog_grid(sources, st, times, with_coordinates and st != SHIP)
             rows = rows.unionByName(grid, allowMissingColumns=True)
         extra = [F.min("cat_coord").alias("cat_coord")] if include_silent and with_coordinates and st != SHIP else []
+        if st == SHIP:
+            extra.append(first_place())
         folded = fold_snapshot(rows, rules, extra=extra)
         if pairs is not None:
             folded = folded.join(pairs.filter(F.col("station_type") == st), KEYS, "left_semi")

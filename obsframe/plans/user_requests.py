@@ -21,8 +21,8 @@ from obsframe.operators.rules import converted_value
 from obsframe.operators.stations import FAR_FUTURE, ICAO, SHIP, WMO
 from obsframe.plans.defaults import SPAN_END
 from obsframe.plans.operator_jobs import normalized_observations
-from obsframe.plans.tables import stored
 from obsframe.schemas import LEVEL
+from obsframe.session import stored
 from obsframe.sources.store import Sources
 from obsframe.sources.user_files import UserFiles
 

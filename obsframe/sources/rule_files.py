@@ -104,5 +104,11 @@ def parse_rule_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_rule_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Load rule files into the rule table (``RULE_COLUMNS``), one row per data line."""
-    return parse_rule_lines(read_numbered_lines(spark, paths)).select(*RULE_COLUMNS)
+    """Load rule files into the rule table (``RULE_COLUMNS``), one row per data line.
+
+    A file that Spark wrote is a folder of parts, and is called after the folder.
+    """
+    lines = read_numbered_lines(spark, paths)
+    folder = F.element_at(F.split("path", "/"), -2)
+    lines = lines.withColumn("file", F.when(F.col("file").startswith("part-"), folder).otherwise(F.col("file")))
+    return parse_rule_lines(lines).select(*RULE_COLUMNS)

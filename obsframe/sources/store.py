@@ -47,6 +47,19 @@ class Sources:
             }
         )
 
+    @classmethod
+    def verified_parquet(cls, spark: SparkSession, folder: str, tables: list[str]) -> "Sources":
+        """``from_parquet``, after making sure that the files of ``tables`` have the declared columns and types.
+
+        Reading with a declared schema alone fills a column that a file lacks with NULLs.
+        """
+        for name in tables:
+            found = {f.name: f.dataType for f in spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema}
+            wrong = [f.name for f in SOURCE_SCHEMAS[name] if found.get(f.name) != f.dataType]
+            if wrong:
+                raise ValueError(f"{name} does not have its declared columns: {', '.join(wrong)}")
+        return cls.from_parquet(spark, folder)
+
     @classmethod
     def from_jdbc(
         cls,

@@ -15,7 +15,12 @@ from obsframe.operators.resolve import keep_valid_at_tick, provider_lists
 from obsframe.operators.rules import Rule, RuleSet, convert_units, match_all_rules, match_first_rule
 from obsframe.operators.stations import dedupe_stations, number_by_key, station_keys, wmo_block, wmo_station
 from obsframe.operators.values import at_metar_times, current_values
+from obsframe.plans import rulesets
+from obsframe.plans.operator_jobs import value_table_checks
+from obsframe.plans.snapshot_jobs import selected_stations
+from obsframe.plans.surface import surface_snapshot
 from obsframe.schemas import SOURCE_SCHEMAS
+from tests.tiny_store import T12, tiny_sources
 
 
 def ts(text: str) -> dt.datetime:
@@ -234,3 +239,32 @@ def test_only_land_keys_sort_as_numbers(spark):
     )
     numbered = {(r.station_type, r.station_key): r.station_id for r in number_by_key(cat, "station_id").collect()}
     assert numbered == {("SHIP", "10"): 1, ("SHIP", "2"): 2, ("SHIP", "9A"): 3, ("WMO", "9"): 1, ("WMO", "10"): 2}
+
+
+def test_ships_are_placed_by_position_when_only_the_automation_code_differs(spark):
+    """Two values equal in all that orders them: the smaller latitude wins, whatever the automation code."""
+    store = tiny_sources(spark)
+    series = store.series_context.filter("platform = 'ship'").first().observation_master_id
+    rows = [(series, T12, 0, 280.0, "", mode, 0, lat, 5.0) for mode, lat in ((0, 60.0), (1, 50.0))]
+    ships = spark.createDataFrame(rows, SOURCE_SCHEMAS["ship_observation_value"])
+    snap = surface_snapshot(store.replace(ship_observation_value=ships), rulesets.SHIP, TimeGrid.single(T12), ("SHIP",))
+    assert [r.lat for r in snap.collect() if r.has_data] == [50.0]
+
+
+def test_files_without_declared_columns_end_the_check(spark, sf_small, tmp_path):
+    for name in ("stationary_observation_value", "ship_observation_value", "aerosond_observation_value", "series_context"):
+        rows = spark.read.parquet(f"{sf_small}/{name}.parquet").limit(5)
+        renamed = rows.withColumnRenamed("observation_value", "value") if name.startswith("ship") else rows
+        renamed.write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(ValueError, match="ship_observation_value.*observation_value"):
+        value_table_checks(spark, str(tmp_path))
+
+
+def test_stations_chosen_for_surface_and_sounding_calls(spark, sf_small):
+    everyone = {r.station_index: r.station_key for r in selected_stations(spark, sf_small).collect()}
+    assert sorted(everyone) == list(range(len(everyone)))
+    chosen = selected_stations(spark, sf_small, "surface", [1, 1, -1, 10**6]).collect()
+    assert [tuple(r) for r in chosen] == [(1, everyone[1])]
+    by_number = selected_stations(spark, sf_small, "sounding", [int(everyone[2]), 5]).collect()
+    assert [tuple(r) for r in by_number] == [(2, everyone[2])]
+    assert selected_stations(spark, sf_small, "sounding").count() == 0
