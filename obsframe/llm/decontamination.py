@@ -178,9 +178,8 @@ def mark_benchmark_text(texts: DataFrame, benchmark: DataFrame, window: int = 10
     the tasks in blocks of bounded size, one pass over the texts for each.
     """
     spark = texts.sparkSession
-    others = [c for c in texts.columns if c != "text"]
-    inner = texts.select(
-        F.struct(*(F.col(f"`{c}`") for c in others), F.lit(None).cast("boolean").alias("no column")).alias("row"), "text",
+    inner = tables.packed(texts).select(
+        "row", "text",
         F.lit(0).cast("long").alias("n_words"), F.array().cast(SPAN).alias("hit_words"),
         F.array().cast(SPAN).alias("hit_bytes"), F.array().cast("array<string>").alias("hit_items"),
     )
@@ -194,8 +193,7 @@ def mark_benchmark_text(texts: DataFrame, benchmark: DataFrame, window: int = 10
         if passes > 1:
             inner = tables.stored(inner, "benchmark-pass")
     leak = F.struct("n_words", "hit_words", "hit_bytes", "hit_items").alias("leak")
-    back = (F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in texts.columns)
-    return inner.select(*back, leak)
+    return inner.select(*tables.unpacked(texts.columns), leak)
 
 
 def hit_word_count(spans: str = "leak.hit_words"):
@@ -205,7 +203,7 @@ def hit_word_count(spans: str = "leak.hit_words"):
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the bytes of ``cut_spans`` out of each text."""
     for batch in batches:
-        names = [n for n in batch.schema.names if n != "cut_spans"]
+        names = batch.schema.names
         texts = batch.column("text").to_pylist()
         for row, spans in enumerate(batch.column("cut_spans").to_pylist()):
             if spans:
@@ -222,20 +220,19 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 1
     A text with more than ``max_coverage`` of its words hit is mostly benchmark
     and goes as a whole. Items with fewer than ``shortest`` words, or ``window``
     if that is smaller, are ignored: a common word or phrase that happens to be
-    an answer stands in many texts that never saw the benchmark. Clean texts, null and empty ones pass unchanged. A
-    column ``n_chars`` follows the new text.
+    an answer stands in many texts that never saw the benchmark; 1 cuts them
+    all. Clean texts, null and empty ones pass unchanged. A column ``n_chars``
+    follows the new text.
     """
-    marked = mark_benchmark_text(docs, benchmark, window, min(shortest, window))
+    marked = mark_benchmark_text(tables.packed(docs), benchmark, window, min(shortest, window))
     kept = marked.where(hit_word_count() <= F.col("leak.n_words") * max_coverage)
-    columns = {c: F.col(f"`{c}`") for c in docs.columns}
-    if "n_chars" in columns:  # left null where the text changes
-        columns["n_chars"] = F.when(F.size("leak.hit_bytes") == 0, columns["n_chars"])
-    cut = kept.select(*(x.alias(c) for c, x in columns.items()), F.size("leak.hit_bytes").alias("n_cuts"), F.col("leak.hit_bytes").alias("cut_spans"))
-    cut = cut.mapInArrow(_cut, cut.drop("cut_spans").schema)
+    cut = kept.select("row", "text", F.col("leak.hit_bytes").alias("cut_spans"))
+    cut = cut.mapInArrow(_cut, cut.schema)
+    columns = dict(zip(docs.columns, tables.unpacked(docs.columns)))
     if "n_chars" in columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cut = cut.withColumn("n_chars", F.when(F.col("n_cuts") > 0, length).otherwise(F.col("n_chars")))
-    return cut.drop("n_cuts")
+        columns["n_chars"] = F.when(F.size("cut_spans") > 0, length).otherwise(columns["n_chars"]).alias("n_chars")
+    return cut.select(*columns.values())
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -317,7 +317,7 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataF
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    summaries = tables.stored(docs.mapInArrow(_summaries(like.words), "doc_id long, n_shingles long, digest long"), "shingle-sets")
+    summaries = tables.stored(docs.mapInArrow(_summaries(like.words), f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, digest long"), "shingle-sets")
     counts = np.zeros(COUNTERS, np.int64)
     counted = docs.mapInArrow(_shingle_counts(like.words), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
     counts[counted["counter"]] = counted["n"]

@@ -69,24 +69,27 @@ def memberships(docs: DataFrame, domains: list[str], weights: DataFrame) -> Data
     )
 
 
-def fit_rates(members: DataFrame, domains: list[str], targets: Targets, steps: int = 25, close: float = 1e-3) -> Column:
+def fit_rates(members: DataFrame, domains: list[str], targets: Targets, least: float = 0.0, steps: int = 25, close: float = 1e-3) -> Column:
     """The rate of each row of ``members`` as an expression over its membership.
 
     Minimises the squared gaps between expected and wanted domain tokens, each
     relative to the domain's size, starting from a rate of 1 everywhere. A step
-    adds the memberships' mean of the relative gaps and clips at zero; it stops
-    when every gap is below ``close`` or after ``steps`` steps.
+    adds the memberships' mean of the relative gaps and clips at ``least``; it
+    stops when every gap is below ``close``, when totals hardly move because
+    rates may not fall further, or after ``steps`` steps.
     """
-    rate, wanted, size = F.lit(1.0), {}, {}
+    rate, wanted, size, before = F.lit(1.0), {}, {}, {}
     for _ in range(steps):
         sums = [F.sum(F.col("n_tokens") * F.col("membership")[k] * rate) for k in range(len(domains))]
         now = {d: v or 0.0 for d, v in zip(domains, members.agg(*(s.alias(f"s{k}") for k, s in enumerate(sums))).first())}
         size = size or now
         wanted = wanted or targets(now)
         gaps = {d: (wanted[d] - now[d]) / size[d] if size[d] else 0.0 for d in domains}
-        if all(abs(g) < close for g in gaps.values()):
+        still = bool(before) and all(abs(now[d] - before[d]) <= size[d] * close / 10 for d in domains)
+        if still or all(abs(g) < close for g in gaps.values()):
             break
-        rate = F.greatest(F.lit(0.0), rate + sum((F.col("membership")[k] * gaps[d] for k, d in enumerate(domains)), F.lit(0.0)))
+        before = now
+        rate = F.greatest(F.lit(least), rate + sum((F.col("membership")[k] * gaps[d] for k, d in enumerate(domains)), F.lit(0.0)))
     return rate
 
 
@@ -104,12 +107,12 @@ def smoothed(exponent: float = 0.7) -> Targets:
     return targets
 
 
-def document_rates(docs: DataFrame, labelled: DataFrame, targets: Targets) -> DataFrame:
+def document_rates(docs: DataFrame, labelled: DataFrame, targets: Targets, least: float = 0.0) -> DataFrame:
     """(doc_id, n_tokens, membership by domain, domain, rate, copies) for every document.
 
     ``copies`` is the rate rounded up or down by a hash of the id, so that it is
-    right on average and the same in every run. Without labelled rows every
-    rate is 1. Null and empty texts have no tokens and share in all domains.
+    right on average and the same in every run. No rate is below ``least``.
+    Without labelled rows every rate is 1. Null and empty texts have no tokens and share in all domains.
     """
     domains, weights = train_domains(labelled)
     if not domains:
@@ -119,7 +122,7 @@ def document_rates(docs: DataFrame, labelled: DataFrame, targets: Targets) -> Da
         )
     members = tables.stored(memberships(docs, domains, weights), "memberships")
     names = F.array(*map(F.lit, domains))
-    rated = members.withColumn("rate", fit_rates(members, domains, targets))
+    rated = members.withColumn("rate", fit_rates(members, domains, targets, least))
     chance = F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.lit(1 << 20)) / F.lit(1 << 20)
     return rated.select(
         "doc_id", "n_tokens", F.map_from_arrays(names, "membership").alias("membership"),
@@ -134,8 +137,8 @@ def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, labels: DataFrame, targets: Targets) -> DataFrame:
-    """``docs`` with each row repeated as often as its rate says, columns unchanged."""
-    copies = document_rates(docs, labelled_languages(docs, labels), targets).select(F.col("doc_id").alias("rated_id"), F.col("copies"))
+    """``docs`` with each row repeated as often as its rate says, at least once, columns unchanged."""
+    copies = document_rates(docs, labelled_languages(docs, labels), targets, least=1.0).select(F.col("doc_id").alias("rated_id"), F.col("copies"))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     joined = rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("rated_id")))
     repeated = joined.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))

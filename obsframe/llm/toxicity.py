@@ -157,8 +157,8 @@ def _trained_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below the rejection threshold, columns unchanged."""
-    scored = toxicity_scores(docs, _trained_on(docs, labels))
-    return scored.where(F.col("toxicity_score") < REJECT_AT).drop("toxicity_score")
+    scored = toxicity_scores(tables.packed(docs), _trained_on(docs, labels))
+    return scored.where(F.col("toxicity_score") < REJECT_AT).select(tables.unpacked(docs.columns))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once; a longer text makes a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -43,16 +43,17 @@ def byte_values(data: np.ndarray) -> np.ndarray:
     return _BYTE_VALUES[data]
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int, inverse: bool) -> np.ndarray:
-    steps = np.full(1 << bits, _INVERSE if inverse else _BASE, np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the base and of its inverse."""
+    return tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(count - 1, step, np.uint64)])) for step in (_BASE, _INVERSE))
+
+
+_usual_powers = lru_cache(maxsize=1)(lambda: _powers(2 * BLOCK_BYTES))
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    bits = max(21, int(n).bit_length())
-    return _powers(bits, False), _powers(bits, True)
+    """Powers for ``n`` places; only those that usual blocks need are kept."""
+    return _usual_powers() if n <= 2 * BLOCK_BYTES else _powers(n)
 
 
 def mix(h: np.ndarray) -> np.ndarray:

@@ -43,3 +43,13 @@ def test_nothing_labelled_or_nothing_at_all(spark):
     docs = spark.createDataFrame(texts(5), SCHEMA)
     assert mixed_documents(docs, docs.limit(0), smoothed()).count() == 5
     assert mixed_documents(docs.limit(0), docs.select("doc_id"), smoothed()).count() == 0
+
+
+def test_no_document_vanishes_where_domains_overlap(spark):
+    """Rare texts that partly belong to the main domain would push its rates below 1."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choice("ka lo mi".split()) for _ in range(30)), "aa", "") for i in range(2000)]
+    rows += [(3000 + i, " ".join(rng.choice("ka xu ze mi".split()) for _ in range(30)), "bb", "") for i in range(150)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed = mixed_documents(docs, docs.select("doc_id"), smoothed(0.7))
+    assert mixed.select("doc_id").distinct().count() == len(rows) < mixed.count()
