@@ -27,9 +27,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return keep_one_of_each(docs)
 
 
-def without_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of benchmark items out, and drop texts that mostly consist of them."""
-    return remove_benchmark_text(docs, read(spark, folder, "benchmark"))
+def without_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str, shortest: int = 8) -> DataFrame:
+    """Cut passages of benchmark items out, and drop texts that mostly consist of them.
+
+    Items with fewer than ``shortest`` words stay; 1 cuts them all.
+    """
+    return remove_benchmark_text(docs, read(spark, folder, "benchmark"), shortest=shortest)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
