@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsframe.functions.timefuncs import TimeGrid
+from obsframe.operators.rules import RuleSet
 from obsframe.operators.stations import WMO, land_keys
+from obsframe.operators.time_bits import time_bits
 from obsframe.plans.soundings import sounding_profiles
 from obsframe.plans.surface import surface_snapshot
 from obsframe.plans.tables import DATE_COLUMN, write_by_date
-from obsframe.operators.rules import RuleSet
 from obsframe.schemas import LEVEL
 from obsframe.sources.store import Sources
 
@@ -117,12 +118,11 @@ def refresh_land_snapshots(
     keys = land_keys(sources.wmo_station_identity).select("station_key")
     stored = read_store(spark, store_path, schema)
     chosen = keys if selected_keys is None else keys.join(selected_keys.select("station_key"), "station_key", "left_semi")
-    todo = chosen.select(F.lit(WMO).alias("station_type"), "station_key", times.explode())
-    if not refresh:
-        todo = todo.join(_requested(keys, times, stored).select(*PAIR), PAIR, "left_anti")
-    fresh = surface_snapshot(sources, rules, times, (WMO,), include_silent=False, with_coordinates=False, pairs=todo)
+    selection = None if selected_keys is None else chosen.select(F.lit(WMO).alias("station_type"), "station_key")
+    done = None if refresh else time_bits(stored, times)
+    fresh = surface_snapshot(sources, rules, times, (WMO,), selection, include_silent=False, with_coordinates=False, done=done)
     fresh = fresh.filter("has_data").select(*schema.fieldNames())
-    _save(spark, store_path, stored, fresh, todo if refresh else None)
+    _save(spark, store_path, stored, fresh, chosen.select("station_key", times.explode()) if refresh else None)
     placeholder = [
         F.col("obs_time").alias("report_time"),
         F.lit(False).alias("has_data"),
@@ -150,12 +150,10 @@ def refresh_profiles(
     stored = read_store(spark, store_path, PROFILE_STORE_SCHEMA)
     if selected_keys is not None:
         chosen = keys.join(selected_keys.select("station_key"), "station_key", "left_semi")
-        todo = chosen.select("station_key", times.explode())
-        if not refresh:
-            todo = todo.join(_requested(keys, times, stored).select(*PAIR), PAIR, "left_anti")
-        fresh = sounding_profiles(sources, rules, times, selected_keys=chosen, include_silent=False, pairs=todo)
+        done = None if refresh else time_bits(stored, times)
+        fresh = sounding_profiles(sources, rules, times, selected_keys=chosen, include_silent=False, done=done)
         fresh = fresh.filter("has_data").select(*PROFILE_STORE_SCHEMA.fieldNames())
-        _save(spark, store_path, stored, fresh, todo if refresh else None)
+        _save(spark, store_path, stored, fresh, chosen.select("station_key", times.explode()) if refresh else None)
     placeholder = [F.lit(False).alias("has_data"), F.array().cast(T.ArrayType(LEVEL)).alias("levels")]
     return _answer(keys, times, read_store(spark, store_path, PROFILE_STORE_SCHEMA), placeholder)
 

@@ -17,6 +17,7 @@ from obsframe.operators.observations import fetch_sounding
 from obsframe.operators.pivot import collect_levels
 from obsframe.operators.rules import DEFAULT_UNITS, RuleSet, convert_units, with_matching_rules
 from obsframe.operators.stations import WMO, land_keys
+from obsframe.operators.time_bits import without_pairs
 from obsframe.sources.store import Sources
 
 PROFILE_COLUMNS = ["station_key", "obs_time", "has_data", "levels"]
@@ -40,12 +41,12 @@ def sounding_profiles(
     selected_keys: DataFrame | None = None,
     include_silent: bool = True,
     units=DEFAULT_UNITS,
-    pairs: DataFrame | None = None,
+    done: DataFrame | None = None,
 ) -> DataFrame:
     """Profiles of every land station at every requested time.
 
     ``selected_keys`` (station_key) limits the stations fetched; None fetches
-    all. ``pairs`` (station_key, obs_time) restricts the result to those pairs.
+    all. ``done`` (``time_bits``) names pairs that are not wanted.
     Columns: station_key, obs_time, has_data, n_values, levels.
     """
     keys = checked_broadcast(selected_keys) if selected_keys is not None else None
@@ -56,8 +57,8 @@ def sounding_profiles(
             F.lit(WMO).alias("station_type"), "station_key", times.explode()
         )
         rows = rows.unionByName(grid, allowMissingColumns=True)
-    if pairs is not None:
-        rows = rows.join(pairs.select("station_key", "obs_time"), ["station_key", "obs_time"], "left_semi")
+    if done is not None:
+        rows = without_pairs(rows, done, times)
     folded = collect_levels(rows)
     return folded.select(
         "station_key", "obs_time", (F.col("n_values") > 0).alias("has_data"), "n_values", "levels"

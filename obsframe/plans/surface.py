@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from obsframe.functions.timefuncs import TimeGrid
 from obsframe.operators.joins import checked_broadcast
 from obsframe.operators.observations import fetch
-from obsframe.operators.pivot import KEYS, first_place, fold_snapshot
+from obsframe.operators.pivot import first_place, fold_snapshot
 from obsframe.operators.rules import DEFAULT_UNITS, RuleSet, convert_units, match_first_rule
 from obsframe.operators.stations import (
     ICAO,
@@ -30,6 +30,7 @@ from obsframe.operators.stations import (
     ship_keys,
     valid_at,
 )
+from obsframe.operators.time_bits import without_pairs
 from obsframe.sources.store import Sources
 
 HEADER = ["station_type", "station_key", "obs_time", "report_time", "lat", "lon", "has_data", "environment_id"]
@@ -109,7 +110,7 @@ def surface_snapshot(
     include_silent: bool = True,
     with_coordinates: bool = True,
     units=DEFAULT_UNITS,
-    pairs: DataFrame | None = None,
+    done: DataFrame | None = None,
 ) -> DataFrame:
     """Snapshot rows for every station of the given types at every requested time.
 
@@ -118,9 +119,8 @@ def surface_snapshot(
     ``selected_keys`` (station_type, station_key) limits which stations are
     fetched; with ``include_silent`` every catalog station still gets a row,
     unselected ones looking exactly like silent ones. Without it only stations
-    with fetched values appear. ``pairs`` (station_type, station_key, obs_time)
-    restricts the result to those pairs; they meet the folded rows, which are far
-    fewer than the values and already lie on the same keys.
+    with fetched values appear. ``done`` (the ``time_bits`` of one station type)
+    names pairs that are not wanted; their values are not folded.
     """
     parts = []
     for st in station_types:
@@ -134,10 +134,9 @@ def surface_snapshot(
         extra = [F.min("cat_coord").alias("cat_coord")] if include_silent and with_coordinates and st != SHIP else []
         if st == SHIP:
             extra.append(first_place())
-        folded = fold_snapshot(rows, rules, extra=extra)
-        if pairs is not None:
-            folded = folded.join(pairs.filter(F.col("station_type") == st), KEYS, "left_semi")
-        parts.append(_finish(folded, st, rules))
+        if done is not None:
+            rows = without_pairs(rows, done, times)
+        parts.append(_finish(fold_snapshot(rows, rules, extra=extra), st, rules))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

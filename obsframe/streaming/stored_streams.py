@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from obsframe.functions.timefuncs import TimeGrid, minus_seconds, plus_seconds
 from obsframe.operators.observations import BAND_S
 from obsframe.operators.rules import RuleSet
-from obsframe.operators.stations import WMO, land_keys
+from obsframe.operators.stations import WMO
 from obsframe.plans.soundings import sounding_profiles
 from obsframe.plans.surface import surface_snapshot
 from obsframe.plans.tables import write_by_date
@@ -69,13 +69,8 @@ def land_snapshot_batch(
         .select(F.col("time_tick").alias("obs_time"))
         .distinct()
     )
-    keys = land_keys(sources.wmo_station_identity).select("station_key")
-    pairs = keys.select(F.lit(WMO).alias("station_type"), "station_key", day_times.explode()).join(
-        arrived, "obs_time", "left_semi"
-    )
-    snap = surface_snapshot(
-        sources.replace(stationary_observation_value=raw), rules, day_times, (WMO,), with_coordinates=False, pairs=pairs
-    )
+    snap = surface_snapshot(sources.replace(stationary_observation_value=raw), rules, day_times, (WMO,), with_coordinates=False)
+    snap = snap.join(arrived, "obs_time", "left_semi")
     cols = ["station_key", "obs_time", "report_time", "has_data", *rules.names]
     write_by_date(snap.select(*cols), table_path, mode="overwrite")
 
@@ -103,9 +98,7 @@ def profile_batch(
 
     # Only the touched dates were read in full; others keep what is stored for them.
     arrived = with_band_times(raw, day_times).where(F.to_date("obs_time").isin(dates)).select("obs_time").distinct()
-    keys = land_keys(sources.wmo_station_identity).select("station_key")
-    pairs = keys.select("station_key", day_times.explode()).join(arrived, "obs_time", "left_semi")
-    prof = sounding_profiles(sources.replace(aerosond_observation_value=raw), rules, day_times, pairs=pairs)
+    prof = sounding_profiles(sources.replace(aerosond_observation_value=raw), rules, day_times).join(arrived, "obs_time", "left_semi")
     write_by_date(prof.select("station_key", "obs_time", "has_data", "levels"), table_path, mode="overwrite")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from obsframe.functions.timefuncs import TimeGrid
 from obsframe.operators.stations import WMO
+from obsframe.operators.time_bits import time_bits, without_pairs
 from obsframe.plans import rulesets
 from obsframe.plans.incremental import refresh_land_snapshots, refresh_profiles, snapshot_skeleton
 from obsframe.plans.surface import surface_snapshot
@@ -138,3 +139,14 @@ def test_late_rows_of_distant_dates_keep_the_profiles_between(spark, sf_small, t
         rows = profile_stream(spark, sf_small, work_dir=str(tmp_path / f"{name}-work"), source_path=str(source))
         got.append({(r.station_key, r.obs_time, r.has_data, len(r.levels)) for r in rows.collect()})
     assert got[0] == got[1]
+
+
+def test_no_value_of_a_stored_pair_is_folded_again(spark):
+    """Bits against the pairs themselves, over more times than one word holds."""
+    grid = TimeGrid.of("2025-01-01 00:30:00", "2025-01-20 00:30:00")
+    pairs = spark.createDataFrame([(k, t) for k in "ab" for i, t in enumerate(grid.times()) if (i * 7 + ord(k)) % 5], "station_key string, obs_time timestamp_ntz")
+    off_grid = spark.createDataFrame([("a", at(12))], pairs.schema)
+    rows = spark.createDataFrame([(k,) for k in "abc"], "station_key string").select("station_key", grid.explode())
+    left = without_pairs(rows, time_bits(pairs.union(off_grid), grid), grid)
+    assert {tuple(r) for r in left.collect()} == {tuple(r) for r in rows.join(pairs, ["station_key", "obs_time"], "left_anti").collect()}
+    assert left.filter("station_key = 'c'").count() == len(grid)
