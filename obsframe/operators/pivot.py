@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsframe.operators.rules import RuleSet
+from obsframe.schemas import LEVEL
 
 KEYS = ["station_type", "station_key", "obs_time"]
 
@@ -77,7 +78,7 @@ def fold_snapshot(rows: DataFrame, rules: RuleSet, keys: list[str] = KEYS, extra
     return rows.groupBy(*keys).agg(*aggs)
 
 
-def collect_levels(rows: DataFrame, keys: list[str] = KEYS, value: str = "display_value") -> DataFrame:
+def collect_levels(rows: DataFrame, keys: list[str] = KEYS, value: str = "display_value", fields: list[str] = LEVEL.names) -> DataFrame:
     """Gather the matched levels of each key into one array, sorted by
     (rule_order, level_from, valid_to, value), repeats kept.
 
@@ -85,33 +86,18 @@ def collect_levels(rows: DataFrame, keys: list[str] = KEYS, value: str = "displa
     placeholder rows have NULL ``observation_master_id`` and count for nothing.
     ``n_values`` counts fetched rows, matched or not. The array is the profile
     itself: its size is that of the station's own launches in the band.
+    ``fields`` are those of a level, in their order.
     """
-    per_row = F.transform(
-        F.coalesce(F.col("matches"), F.array()),
-        lambda m: F.struct(
-            m["rule_order"].alias("rule_order"),
-            F.col("level_from").alias("level_from"),
-            F.col("valid_to").alias("valid_to"),
-            F.col(value).alias("value"),
-            m["name"].alias("name"),
-            F.col("lat").alias("lat"),
-            F.col("lon").alias("lon"),
-        ),
-    )
-    gathered = rows.withColumn("__levels", per_row).groupBy(*keys).agg(
+    sorted_by = ["rule_order", "level_from", "valid_to", "value", "name", "lat", "lon"]
+    in_order = sorted_by + [name for name in fields if name not in sorted_by]
+
+    def level(rule: Column) -> Column:
+        own = {"rule_order": rule["rule_order"], "name": rule["name"], "value": F.col(value)}
+        return F.struct(*(own.get(name, F.col(name)).alias(name) for name in in_order))
+
+    gathered = rows.withColumn("__levels", F.transform(F.coalesce(F.col("matches"), F.array()), level)).groupBy(*keys).agg(
         F.count(F.when(F.col("observation_master_id").isNotNull(), F.lit(1))).alias("n_values"),
         F.array_sort(F.flatten(F.collect_list("__levels"))).alias("__levels"),
     )
-    reordered = F.transform(
-        F.col("__levels"),
-        lambda x: F.struct(
-            x["rule_order"].alias("rule_order"),
-            x["name"].alias("name"),
-            x["level_from"].alias("level_from"),
-            x["value"].alias("value"),
-            x["valid_to"].alias("valid_to"),
-            x["lat"].alias("lat"),
-            x["lon"].alias("lon"),
-        ),
-    )
+    reordered = F.transform(F.col("__levels"), lambda x: F.struct(*(x[name].alias(name) for name in fields)))
     return gathered.withColumn("levels", reordered).drop("__levels")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsframe.functions.geo import point_coordinates
+from obsframe.functions.timefuncs import TimeGrid
 from obsframe.operators.joins import checked_broadcast
 from obsframe.operators.stations import icao_identity, land_identity, ship_key
 
@@ -103,6 +104,18 @@ def resolve_icao(icao_table: DataFrame, place: DataFrame, t: Column) -> DataFram
     )
 
 
+def first_places(bridge: DataFrame, place: DataFrame, times: TimeGrid) -> DataFrame:
+    """(station_key, obs_time, lat, lon): where the smallest position that serves a key at each time lies.
+
+    Only positions that have a place count; a key without one at a time has no row.
+    """
+    lat, lon, _ = point_coordinates(F.col("stationary_position"))
+    places = place.select("position_id", lat.alias("lat"), lon.alias("lon"))
+    served = bridge.join(checked_broadcast(places, place), "position_id").withColumn("obs_time", times.explode()).filter(serves_at(F.col("obs_time")))
+    first = served.groupBy("station_key", "obs_time").agg(F.min(F.struct("position_id", "lat", "lon")).alias("first"))
+    return first.select("station_key", "obs_time", "first.lat", "first.lon")
+
+
 def provider_lists(catalog: DataFrame, providers: DataFrame) -> DataFrame:
     """Sorted distinct provider ids per catalog station; an empty array when none resolve.
 

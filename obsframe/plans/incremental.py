@@ -11,13 +11,18 @@ run; a correction of a stored row only with ``refresh=True``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obsframe import session
 from obsframe.functions.timefuncs import TimeGrid
+from obsframe.operators.pivot import KEYS
+from obsframe.operators.resolve import first_places, icao_bridge
 from obsframe.operators.rules import RuleSet
-from obsframe.operators.stations import WMO, land_keys
+from obsframe.operators.stations import ICAO, SHIP, WMO, icao_keys, land_keys, ship_keys
 from obsframe.operators.time_bits import time_bits
 from obsframe.plans.soundings import sounding_profiles
 from obsframe.plans.surface import surface_snapshot
@@ -69,7 +74,7 @@ def _save(spark: SparkSession, path: str, stored: DataFrame, fresh: DataFrame, r
     """Store the fresh rows (all with data).
 
     Without ``replaced`` they are appended. With it, the stored rows of the
-    ``replaced`` (station_key, obs_time) pairs give way to the fresh ones: the
+    ``replaced`` pairs (the store's key columns) give way to the fresh ones: the
     merged dates are first materialised with ``checkpoint()`` in the shared
     checkpoint folder, so the files they overwrite are no longer read.
     """
@@ -78,7 +83,7 @@ def _save(spark: SparkSession, path: str, stored: DataFrame, fresh: DataFrame, r
         return
     touched = replaced.select(F.to_date("obs_time").alias(DATE_COLUMN)).distinct()
     old = stored.withColumn(DATE_COLUMN, F.to_date("obs_time")).join(touched, DATE_COLUMN, "left_semi")
-    merged = old.drop(DATE_COLUMN).join(replaced.select(*PAIR), PAIR, "left_anti").unionByName(fresh)
+    merged = old.drop(DATE_COLUMN).join(replaced, replaced.columns, "left_anti").unionByName(fresh)
     merged = merged.checkpoint()
     # A date left without rows would keep its old files, so it gets a row of no station.
     emptied = touched.join(merged.select(F.to_date("obs_time").alias(DATE_COLUMN)), DATE_COLUMN, "left_anti")
@@ -158,6 +163,63 @@ def refresh_profiles(
     return _answer(keys, times, read_store(spark, store_path, PROFILE_STORE_SCHEMA), placeholder)
 
 
+def _placed_schema(rules: RuleSet) -> T.StructType:
+    """Stores of several station types also keep the type and the coordinates."""
+    own = snapshot_store_schema(rules)
+    placed = [T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType())]
+    return T.StructType([T.StructField("station_type", T.StringType()), *own.fields[:3], *placed, *own.fields[3:]])
+
+
+def refresh_snapshots(sources: Sources, store_path: str, rules: RuleSet, times: dict[str, TimeGrid], refresh: bool = False) -> DataFrame:
+    """Fill a store of snapshots of several station types, and answer every station at its type's ``times``.
+
+    Only pairs that the store lacks are computed (all of them with
+    ``refresh``), and only rows with data are stored; with ``refresh`` a stored
+    row for which nothing is fetched any more goes. Returns the stored row of
+    each station and time, else the computed one.
+    """
+    spark = sources.wmo_station_identity.sparkSession
+    schema = _placed_schema(rules)
+    before = read_store(spark, store_path, schema)
+    computed, known = [], []
+    for station_type, grid in times.items():
+        mine = before.filter((F.col("station_type") == station_type) & grid.contains(F.col("obs_time")))
+        done = None if refresh else time_bits(mine, grid)
+        computed.append(surface_snapshot(sources, rules, grid, (station_type,), done=done).select(*schema.fieldNames()))
+        catalog = {WMO: lambda: land_keys(sources.wmo_station_identity), ICAO: lambda: icao_keys(sources.icao_station_identity), SHIP: lambda: ship_keys(sources.ship_sender)}
+        known.append(mine.join(catalog[station_type]().select("station_key"), "station_key", "left_semi").select(*schema.fieldNames()))
+    answer = session.stored(reduce(DataFrame.unionByName, computed), "computed")
+    fresh = answer.filter("has_data")
+    if refresh:
+        _save(spark, store_path, before, fresh, answer.select(*KEYS))
+        return answer
+    # What the store already has is read before it grows.
+    answer = answer.unionByName(session.stored(reduce(DataFrame.unionByName, known), "known"))
+    _save(spark, store_path, before, fresh, None)
+    return answer
+
+
+def placed_skeleton(sources: Sources, stored_rows: DataFrame, rules: RuleSet, times: dict[str, TimeGrid]) -> DataFrame:
+    """Rows of airports and ships to show before fetching: the stored one, else a placeholder.
+
+    A placeholder has no data; airports are placed at their first position then, ships at 0, 0.
+    """
+    names = _placed_schema(rules).fieldNames()
+    placeholders = []
+    for station_type, grid in times.items():
+        if station_type == SHIP:
+            placed = ship_keys(sources.ship_sender).select("station_key", grid.explode()).withColumns({"lat": F.lit(0.0), "lon": F.lit(0.0)})
+        else:
+            places = first_places(icao_bridge(sources.icao_station_identity), sources.observation_place, grid)
+            placed = icao_keys(sources.icao_station_identity).select("station_key", grid.explode()).join(places, PAIR, "left")
+        placeholders.append(placed.withColumn("station_type", F.lit(station_type)))
+    empty = reduce(DataFrame.unionByName, placeholders).withColumns(
+        {"report_time": F.col("obs_time"), "has_data": F.lit(False), **{n: F.lit(None).cast("double") for n in rules.names}}
+    ).select(*names)
+    keep = stored_rows.select(*names).join(empty.select(*KEYS), KEYS, "left_semi")
+    return keep.unionByName(empty.join(keep.select(*KEYS), KEYS, "left_anti"))
+
+
 def snapshot_skeleton(sources: Sources, stored: DataFrame, rules: RuleSet, times: TimeGrid) -> DataFrame:
     """Rows to show before fetching: the stored row where one exists, else a placeholder.
 

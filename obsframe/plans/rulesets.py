@@ -68,3 +68,14 @@ PROFILE = RuleSet(
     ),
 )
 PROFILE_WITH_HEIGHT_WINDS = RuleSet("upper_height", PROFILE.rules + (Rule(4, "wind_by_height", 4, 1104),))
+# Winds come by pressure and by height above sea; neither is ever turned into the other.
+PROFILE_BOTH_WINDS = RuleSet(
+    "upper_both",
+    (
+        Rule(1, "temperature", 1, 1100),
+        Rule(2, "wind_speed", 4, 1100),
+        Rule(3, "wind_direction", 5, 1100),
+        Rule(4, "wind_speed_by_height", 4, 1104),
+        Rule(5, "wind_direction_by_height", 5, 1104),
+    ),
+)
