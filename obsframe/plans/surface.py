@@ -1,16 +1,18 @@
 """Surface snapshots: one wide row per station and requested time.
 
-One lazy plan serves any number of stations and times. Per station type it
-fetches the values, gives each to its first matching rule, converts units,
-and then folds everything in a single aggregation per (type, key, time). The
-catalog grid (every station at every requested time, with the station's
-coordinates at that time) is unioned into that same aggregation instead of
-being joined afterwards, so silent stations cost no extra shuffle.
+One lazy plan serves any number of stations and times. It fetches the values
+of each station type, gives each to its first matching rule, converts units,
+and then folds everything in a single aggregation per (type, key, time). The catalog grid (every station at
+every requested time, with the station's coordinates at that time) is unioned
+into that same aggregation instead of being joined afterwards, so silent
+stations cost no extra shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsframe.functions.timefuncs import TimeGrid
@@ -74,26 +76,23 @@ def catalog_grid(sources: Sources, station_type: str, times: TimeGrid, with_coor
     )
 
 
-def _finish(folded: DataFrame, station_type: str, rules: RuleSet) -> DataFrame:
+def _finish(folded: DataFrame, rules: RuleSet) -> DataFrame:
+    """Header and cells of each station type; airports report for the requested time, others for their first value's."""
     has_data = F.col("n_values") > 0
-    if station_type == ICAO:
-        report_time = F.col("obs_time")
-    else:
-        report_time = F.coalesce(F.col("earliest_valid_to"), F.col("obs_time"))
-    if station_type == SHIP:
-        lat = F.when(has_data, F.col("place.lat")).otherwise(F.lit(0.0))
-        lon = F.when(has_data, F.col("place.lon")).otherwise(F.lit(0.0))
-    elif "cat_coord" in folded.columns:
-        lat, lon = F.col("cat_coord.lat"), F.col("cat_coord.lon")
-    else:
-        lat = lon = F.lit(None).cast("double")
+    is_ship, is_airport = F.col("station_type") == SHIP, F.col("station_type") == ICAO
+
+    def coordinate(name: str) -> Column:
+        of_ship = F.when(has_data, F.col(f"place.{name}")).otherwise(F.lit(0.0)) if "place" in folded.columns else F.lit(None)
+        of_catalog = F.col(f"cat_coord.{name}") if "cat_coord" in folded.columns else F.lit(None).cast("double")
+        return F.when(is_ship, of_ship).otherwise(of_catalog).cast("double").alias(name)
+
     return folded.select(
         "station_type",
         "station_key",
         "obs_time",
-        report_time.alias("report_time"),
-        lat.cast("double").alias("lat"),
-        lon.cast("double").alias("lon"),
+        F.when(is_airport, F.col("obs_time")).otherwise(F.coalesce("earliest_valid_to", "obs_time")).alias("report_time"),
+        coordinate("lat"),
+        coordinate("lon"),
         has_data.alias("has_data"),
         F.when(has_data, F.col("first.automation_code")).otherwise(F.lit(0)).alias("environment_id"),
         "n_values",
@@ -127,17 +126,15 @@ def surface_snapshot(
         keys = None
         if selected_keys is not None:
             keys = checked_broadcast(selected_keys.filter(F.col("station_type") == st).select("station_key"))
-        rows = matched_observations(sources, st, rules, times, keys, units)
-        if include_silent:
+        parts.append(fetch(sources, st, times, keys))
+    rows = convert_units(match_first_rule(reduce(DataFrame.unionByName, parts), rules), units=units)
+    if include_silent:
+        for st in station_types:
             grid = catalog_grid(sources, st, times, with_coordinates and st != SHIP)
             rows = rows.unionByName(grid, allowMissingColumns=True)
-        extra = [F.min("cat_coord").alias("cat_coord")] if include_silent and with_coordinates and st != SHIP else []
-        if st == SHIP:
-            extra.append(first_place())
-        if done is not None:
-            rows = without_pairs(rows, done, times)
-        parts.append(_finish(fold_snapshot(rows, rules, extra=extra), st, rules))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if done is not None:
+        rows = without_pairs(rows, done, times)
+    extra = [F.min("cat_coord").alias("cat_coord")] if "cat_coord" in rows.columns else []
+    if SHIP in station_types:
+        extra.append(first_place())
+    return _finish(fold_snapshot(rows, rules, extra=extra), rules)
