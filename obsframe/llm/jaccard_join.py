@@ -25,7 +25,11 @@ from obsframe.llm.components import components
 from obsframe.llm.sorted_rows import Columns, whole_lists
 
 #: Counters for how common shingles are; a fixed number, whatever the corpus.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 20
+#: Shares of the counters at which the next rank of common shingles begins. Sets are
+#: searched by their first fifth at most, which mostly comes from the lowest rank: a shingle
+#: that many texts share rarely falls on a counter so low.
+RANKS = (0.25, 0.5, 0.75, 0.9, 0.97, 0.99, 0.997)
 #: Rows of a list compared at once.
 BLOCK = 512
 #: Lists up to this length are compared many at a time.
@@ -105,25 +109,34 @@ def _shingle_counts(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         for batch in batches:
             for rows in words.slices(batch):
                 every = np.concatenate(shingle_sets(rows, size))
-                total += np.bincount((every % COUNTERS).astype(np.int64), minlength=COUNTERS)
+                np.add.at(total, (every % COUNTERS).astype(np.int64), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
 
     return count
 
 
-def _postings(common: Broadcast, like: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _counter_ranks(docs: DataFrame, size: int) -> np.ndarray:
+    """For each counter, how common its shingles are among those of all texts: 0 for the rarest."""
+    ranks = np.zeros(COUNTERS, np.uint8)
+    counted = docs.mapInArrow(_shingle_counts(size), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    if len(counted):
+        ranks[counted["counter"]] = np.searchsorted(np.quantile(counted["n"], RANKS), counted["n"])
+    return ranks
+
+
+def _postings(ranks: Broadcast, like: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The first shingles of every distinct set, each with a 128-bit parity sketch of the set.
 
     ``place`` is how many of the shingles before this one a linked set lacks at
     least, if this is one of their first meetings.
 
-    The order is the same for all sets: shingles of common counters last, long
-    ones first, since long runs rarely recur by chance.
+    The order is the same for all sets: by the rank of their counters, and of one
+    rank the long ones first, since long runs rarely recur by chance.
     """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_common, seen = common.value, set()
+        rank, seen = ranks.value, set()
         for batch in batches:
             for rows in words.slices(batch):
                 parts: list[list[np.ndarray]] = [[] for _ in range(6)]
@@ -134,7 +147,7 @@ def _postings(common: Broadcast, like: Similarity) -> Callable[[Iterator[pa.Reco
                         continue
                     seen.add(digest)
                     n, length = len(shingles), like.prefix(len(shingles))
-                    order = np.lexsort((shingles, -lengths[at], is_common[(shingles % COUNTERS).astype(np.int64)]))[:length]
+                    order = np.lexsort((shingles, -lengths[at], rank[(shingles % COUNTERS).astype(np.int64)]))[:length]
                     spots = np.uint64(1) << ((shingles >> np.uint64(40)) & np.uint64(63))
                     upper = ((shingles >> np.uint64(46)) & np.uint64(1)).astype(bool)
                     bits = [np.bitwise_xor.reduce(spots[~upper], initial=np.uint64(0)), np.bitwise_xor.reduce(spots[upper], initial=np.uint64(0))]
@@ -318,11 +331,8 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataF
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     summaries = tables.stored(docs.mapInArrow(_summaries(like.words), f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, digest long"), "shingle-sets")
-    counts = np.zeros(COUNTERS, np.int64)
-    counted = docs.mapInArrow(_shingle_counts(like.words), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    counts[counted["counter"]] = counted["n"]
-    common = spark.sparkContext.broadcast(counts > 2 * counts.mean() + 2)
-    postings = docs.mapInArrow(_postings(common, like), POSTING)
+    ranks = spark.sparkContext.broadcast(_counter_ranks(docs, like.words))
+    postings = docs.mapInArrow(_postings(ranks, like), POSTING)
     searched = tables.stored(_by_token(postings).mapInArrow(_shared_and_pairs(like), f"{POSTING}, {PAIR}"), "shared-shingles")
     shared = searched.where("token is not null").drop("a", "b", "shared", "least")
 
