@@ -48,6 +48,15 @@ SHIP = _renumber("ship", TEMPERATURE, PRESSURE, WIND_SPEED, SEA_TEMPERATURE)
 ARCHIVE = _renumber("archive", TEMPERATURE, PRESSURE, RAIN_1H, WIND_SPEED)
 TEMPERATURE_PRESSURE = _renumber("temperature_pressure", TEMPERATURE, PRESSURE)
 TEMPERATURE_WIND = _renumber("temperature_wind", TEMPERATURE, WIND_SPEED)
+# Daily climate: the extremes of twelve hours, and rain over any period.
+CLIMATE = _renumber(
+    "climate",
+    TEMPERATURE,
+    Rule.at_level(0, "highest", 1, 1006, 2, "Max"),
+    Rule.at_level(0, "lowest", 1, 1006, 2, "Min"),
+    Rule.at_level(0, "wind", 4, 1006, 10, MEAN),
+    Rule.at_level(0, "rain", 9, 1006, 0, SUM),
+)
 # First-match demonstration: a catch-all temperature rule and a shadowed wind rule.
 FIRST_MATCH = _renumber(
     "first_match",

@@ -22,19 +22,19 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, digits=9):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        return round(v, digits)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
+        return tuple(_norm(x, digits) for x in v.values())
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v.asDict(recursive=False).values())
+        return tuple(_norm(x, digits) for x in v.asDict(recursive=False).values())
     return v
 
 
@@ -42,17 +42,17 @@ def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
-def rows_of(df: DataFrame) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
+def rows_of(df: DataFrame, digits: int = 9) -> list[tuple]:
+    return sorted((tuple(_norm(x, digits) for x in r) for r in df.collect()), key=_key)
 
 
-def sql_rows(con: duckdb.DuckDBPyConnection, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_key)
+def sql_rows(con: duckdb.DuckDBPyConnection, sql: str, digits: int = 9) -> list[tuple]:
+    return sorted((tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
-def assert_same(df: DataFrame, con, sql: str, columns: list[str] | None = None):
-    got = rows_of(df.select(*columns) if columns else df)
-    want = sql_rows(con, sql)
+def assert_same(df: DataFrame, con, sql: str, columns: list[str] | None = None, digits: int = 9):
+    got = rows_of(df.select(*columns) if columns else df, digits)
+    want = sql_rows(con, sql, digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"\n got  {g}\n want {w}"
