@@ -119,9 +119,10 @@ def _shingle_counts(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 def _counter_ranks(docs: DataFrame, size: int) -> np.ndarray:
     """For each counter, how common its shingles are among those of all texts: 0 for the rarest."""
     ranks = np.zeros(COUNTERS, np.uint8)
-    counted = docs.mapInArrow(_shingle_counts(size), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    if len(counted):
-        ranks[counted["counter"]] = np.searchsorted(np.quantile(counted["n"], RANKS), counted["n"])
+    counted = docs.mapInArrow(_shingle_counts(size), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    if counted.num_rows:
+        counter, n = (counted.column(c).to_numpy() for c in ("counter", "n"))
+        ranks[counter] = np.searchsorted(np.quantile(n, RANKS), n)
     return ranks
 
 
