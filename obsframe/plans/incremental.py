@@ -19,11 +19,12 @@ from pyspark.sql import types as T
 
 from obsframe import session
 from obsframe.functions.timefuncs import TimeGrid
+from obsframe.operators.joins import checked_broadcast
 from obsframe.operators.pivot import KEYS
-from obsframe.operators.resolve import first_places, icao_bridge
+from obsframe.operators.resolve import first_place_at, icao_bridge, served_places
 from obsframe.operators.rules import RuleSet
 from obsframe.operators.stations import ICAO, SHIP, WMO, icao_keys, land_keys, ship_keys
-from obsframe.operators.time_bits import time_bits
+from obsframe.operators.time_bits import time_bits, without_pairs
 from obsframe.plans.soundings import sounding_profiles
 from obsframe.plans.surface import surface_snapshot
 from obsframe.plans.tables import DATE_COLUMN, write_by_date
@@ -203,21 +204,26 @@ def placed_skeleton(sources: Sources, stored_rows: DataFrame, rules: RuleSet, ti
     """Rows of airports and ships to show before fetching: the stored one, else a placeholder.
 
     A placeholder has no data; airports are placed at their first position then, ships at 0, 0.
+    Which pairs are stored reaches the placeholders as bits, so no row per station and time is joined.
     """
     names = _placed_schema(rules).fieldNames()
-    placeholders = []
+    rows = []
     for station_type, grid in times.items():
         if station_type == SHIP:
-            placed = ship_keys(sources.ship_sender).select("station_key", grid.explode()).withColumns({"lat": F.lit(0.0), "lon": F.lit(0.0)})
+            keys = ship_keys(sources.ship_sender)
+            places = {"lat": F.lit(0.0), "lon": F.lit(0.0)}
         else:
-            places = first_places(icao_bridge(sources.icao_station_identity), sources.observation_place, grid)
-            placed = icao_keys(sources.icao_station_identity).select("station_key", grid.explode()).join(places, PAIR, "left")
-        placeholders.append(placed.withColumn("station_type", F.lit(station_type)))
-    empty = reduce(DataFrame.unionByName, placeholders).withColumns(
-        {"report_time": F.col("obs_time"), "has_data": F.lit(False), **{n: F.lit(None).cast("double") for n in rules.names}}
-    ).select(*names)
-    keep = stored_rows.select(*names).join(empty.select(*KEYS), KEYS, "left_semi")
-    return keep.unionByName(empty.join(keep.select(*KEYS), KEYS, "left_anti"))
+            served = served_places(icao_bridge(sources.icao_station_identity), sources.observation_place)
+            keys = icao_keys(sources.icao_station_identity).join(checked_broadcast(served, sources.icao_station_identity), "station_key", "left")
+            places = {c: first_place_at(F.col("obs_time"), c) for c in ("lat", "lon")}
+        keys = keys.repartition(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), "station_key")
+        stored = _requested(keys, grid, stored_rows.filter(F.col("station_type") == station_type))
+        placed = without_pairs(keys.select("*", grid.explode()), time_bits(stored, grid), grid).withColumns(places)
+        empty = placed.withColumns({
+            "station_type": F.lit(station_type), "report_time": F.col("obs_time"), "has_data": F.lit(False), **{n: F.lit(None).cast("double") for n in rules.names},
+        })
+        rows += [stored.select(*names), empty.select(*names)]
+    return reduce(DataFrame.unionByName, rows)
 
 
 def snapshot_skeleton(sources: Sources, stored: DataFrame, rules: RuleSet, times: TimeGrid) -> DataFrame:
@@ -238,6 +244,6 @@ def snapshot_skeleton(sources: Sources, stored: DataFrame, rules: RuleSet, times
         F.lit(False).alias("has_data"),
         *[F.lit(None).cast("double").alias(n) for n in rules.names],
     )
-    keep = stored.filter(times.contains(F.col("obs_time"))).join(placeholders.select(*PAIR), PAIR, "left_semi")
+    keep = _requested(land_keys(sources.wmo_station_identity).select("station_key"), times, stored)
     cols = ["station_key", "obs_time", "report_time", "lat", "lon", "has_data", *rules.names]
-    return keep.select(*cols).unionByName(placeholders.join(keep.select(*PAIR), PAIR, "left_anti").select(*cols))
+    return keep.select(*cols).unionByName(without_pairs(placeholders, time_bits(keep, times), times).select(*cols))

@@ -86,3 +86,12 @@ def test_winds_by_height_stand_beside_isobaric_levels(spark, odd_dir):
     assert units == {(True, "metre"), (False, "pascal")}
     plain = F.transform("levels", lambda x: F.struct(*(x[n] for n in ("rule_order", "name", "level_from", "value", "valid_to", "lat", "lon"))))
     assert rows_of(got.withColumn("levels", plain)) == sql_rows(duckdb_over(odd_dir), sql)
+
+
+def test_skeleton_joins_nothing_per_station_and_time(spark, sources):
+    """Rows of a grid are made from small tables, so Spark takes them for small and would broadcast all of them."""
+    rules = rulesets.SURFACE
+    stored = surface_snapshot(sources, rules, TIMES[SHIP], (SHIP,)).filter("has_data")
+    plan = placed_skeleton(sources, stored, rules, TIMES)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if " Join " in line or line.startswith("Join ")]
+    assert joins and not [line for line in joins if "obs_time" in line]
