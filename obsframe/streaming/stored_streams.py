@@ -70,7 +70,7 @@ def land_snapshot_batch(
         .distinct()
     )
     snap = surface_snapshot(sources.replace(stationary_observation_value=raw), rules, day_times, (WMO,), with_coordinates=False)
-    snap = snap.join(arrived, "obs_time", "left_semi")
+    snap = snap.join(F.broadcast(arrived), "obs_time", "left_semi")  # at most the requested times
     cols = ["station_key", "obs_time", "report_time", "has_data", *rules.names]
     write_by_date(snap.select(*cols), table_path, mode="overwrite")
 
@@ -108,19 +108,20 @@ def run_stream(
     table: str,
     on_batch,
     checkpoint_path: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Start a file stream over ``source_path`` (files read in order) and feed each batch to ``on_batch``.
 
+    A batch takes all files that have arrived, since it recomputes every date
+    that it touches: files that each hold many dates would otherwise recompute
+    the same dates once a file. ``max_files_per_trigger`` bounds it.
     With ``available_now`` the query processes what is there and stops; the
     checkpoint lets a later run resume where it stopped.
     """
-    stream = (
-        spark.readStream.schema(SOURCE_SCHEMAS[table])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_path)
-    )
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = reader.parquet(source_path).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

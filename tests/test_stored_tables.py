@@ -106,18 +106,27 @@ def test_stream_in_batches_equals_batch_and_survives_restart(spark, tmp_path):
     for i, f in enumerate(files):
         (source / f"{i:03d}.parquet").write_bytes(open(f, "rb").read())
     work = str(tmp_path / "work")
-    table = rows_by_pair(land_snapshot_stream(spark, str(tables), work_dir=work, source_path=str(source)))
+    table = rows_by_pair(land_snapshot_stream(spark, str(tables), work_dir=work, source_path=str(source), max_files_per_trigger=1))
     everything = spark.read.parquet(str(source))
     batch_sources = tiny_sources(spark).replace(stationary_observation_value=everything)
     batch = surface_snapshot(batch_sources, RULES, TimeGrid.of(at(12), at(13)), (WMO,))
     want = rows_by_pair(batch.select("station_key", "obs_time", "report_time", "has_data", *RULES.names))
     assert table == want
     assert table[("1001", T12)].temperature == pytest.approx(13.0)
-    again = rows_by_pair(land_snapshot_stream(spark, str(tables), work_dir=work, source_path=str(source)))
+    again = rows_by_pair(land_snapshot_stream(spark, str(tables), work_dir=work, source_path=str(source), max_files_per_trigger=1))
     assert again == table
     assert spark.read.parquet(work + "/table").filter(F.col("station_key") == "1001").count() == 2
 
 
+@pytest.mark.parametrize("table, job", [("stationary_observation_value", land_snapshot_stream)])
+def test_dates_in_many_waiting_files_are_computed_once(spark, tmp_path, table, job):
+    for name, rows in ROWS.items():
+        n_files = 3 if name == table else 1
+        spark.createDataFrame(rows, SOURCE_SCHEMAS[name]).repartition(n_files).write.parquet(str(tmp_path / f"tables/{name}.parquet"))
+    assert job(spark, str(tmp_path / "tables"), work_dir=str(tmp_path / "work")).filter("has_data").count() > 0
+    assert [path.name for path in (tmp_path / "work" / "raw").glob("batch=*")] == ["batch=0"]
+
+
 def test_refresh_clears_a_date_that_lost_its_values(spark, tmp_path):
     sources = tiny_sources(spark)
     path = str(tmp_path / "store")
@@ -136,7 +145,7 @@ def test_late_rows_of_distant_dates_keep_the_profiles_between(spark, sf_small, t
         source.mkdir()
         for i, part in enumerate(parts):
             part.toPandas().to_parquet(source / f"{i}.parquet", coerce_timestamps="us")
-        rows = profile_stream(spark, sf_small, work_dir=str(tmp_path / f"{name}-work"), source_path=str(source))
+        rows = profile_stream(spark, sf_small, work_dir=str(tmp_path / f"{name}-work"), source_path=str(source), max_files_per_trigger=1)
         got.append({(r.station_key, r.obs_time, r.has_data, len(r.levels)) for r in rows.collect()})
     assert got[0] == got[1]
 
