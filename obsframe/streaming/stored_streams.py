@@ -98,7 +98,7 @@ def profile_batch(
 
     # Only the touched dates were read in full; others keep what is stored for them.
     arrived = with_band_times(raw, day_times).where(F.to_date("obs_time").isin(dates)).select("obs_time").distinct()
-    prof = sounding_profiles(sources.replace(aerosond_observation_value=raw), rules, day_times).join(arrived, "obs_time", "left_semi")
+    prof = sounding_profiles(sources.replace(aerosond_observation_value=raw), rules, day_times).join(F.broadcast(arrived), "obs_time", "left_semi")
     write_by_date(prof.select("station_key", "obs_time", "has_data", "levels"), table_path, mode="overwrite")
 
 

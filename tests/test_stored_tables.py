@@ -118,7 +118,7 @@ def test_stream_in_batches_equals_batch_and_survives_restart(spark, tmp_path):
     assert spark.read.parquet(work + "/table").filter(F.col("station_key") == "1001").count() == 2
 
 
-@pytest.mark.parametrize("table, job", [("stationary_observation_value", land_snapshot_stream)])
+@pytest.mark.parametrize("table, job", [("stationary_observation_value", land_snapshot_stream), ("aerosond_observation_value", profile_stream)])
 def test_dates_in_many_waiting_files_are_computed_once(spark, tmp_path, table, job):
     for name, rows in ROWS.items():
         n_files = 3 if name == table else 1
