@@ -9,11 +9,11 @@ against those addresses. What each station type may read is as there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsframe.functions.geo import round2
-from obsframe.functions.timefuncs import floor_hour, minus_seconds, plus_seconds, seconds_between
+from obsframe.functions.timefuncs import floor_hour, minus_seconds, ntz, plus_seconds, seconds_between
 from obsframe.operators.joins import checked_broadcast
 from obsframe.operators.observations import BAND_S, FETCHED, SOUNDING, canonical_rows, series_dimension, with_valid_to
 from obsframe.operators.resolve import icao_bridge, keep_valid_at_tick, land_bridge, serves_at, ship_bridge
@@ -25,25 +25,29 @@ from obsframe.sources.store import Sources
 def _addresses(sources: Sources, station_type: str, pairs: DataFrame) -> DataFrame:
     """The series that serve each pair (station_key, obs_time), with the tick to read them at."""
     if station_type == SHIP:
-        served = pairs.join(ship_bridge(sources.ship_sender), "station_key").withColumnRenamed("sender_id", "provider_id")
+        served = pairs.join(checked_broadcast(ship_bridge(sources.ship_sender), sources.ship_sender), "station_key").withColumnRenamed("sender_id", "provider_id")
     else:
-        bridge = icao_bridge(sources.icao_station_identity) if station_type == ICAO else land_bridge(sources.wmo_station_identity)
-        served = pairs.join(bridge, "station_key").filter(serves_at(F.col("obs_time"))).withColumnRenamed("position_id", "provider_id")
+        identity = sources.icao_station_identity if station_type == ICAO else sources.wmo_station_identity
+        bridge = icao_bridge(identity) if station_type == ICAO else land_bridge(identity)
+        served = pairs.join(checked_broadcast(bridge, identity), "station_key").filter(serves_at(F.col("obs_time"))).withColumnRenamed("position_id", "provider_id")
     tick = plus_seconds(floor_hour(F.col("obs_time")), 3600) if station_type == ICAO else F.col("obs_time")
     served = served.select("station_key", "obs_time", "provider_id", tick.alias("at_tick"))
     if station_type in (WMO, ICAO):
-        identity = sources.wmo_station_identity if station_type == WMO else sources.icao_station_identity
         served = keep_valid_at_tick(served, identity, "provider_id", "at_tick")
     platform = {SHIP: "ship", SOUNDING: "aerosond"}.get(station_type, "stationary")
-    return served.join(series_dimension(sources, platform), "provider_id")
+    return served.join(checked_broadcast(series_dimension(sources, platform), sources.series_context), "provider_id")
+
+
+def _span(time: Column) -> Column:
+    return F.floor(seconds_between(ntz("2000-01-01"), time) / (2 * BAND_S))
 
 
 def fetch_requested(sources: Sources, station_type: str, pairs: DataFrame) -> DataFrame:
     """Canonical observations (``FETCHED``) of distinct pairs (station_key, obs_time) of one station type.
 
     ``SOUNDING`` reads the balloons of land stations with ticks within three
-    hours of the time, both bounds included; each tick then meets the times of
-    its own and the neighbouring hours only.
+    hours of the time, both bounds included; time is cut into spans as long as
+    that band, so each time is looked up in two of them.
     """
     addresses = stored(_addresses(sources, station_type, pairs), "addresses")
     first, last = addresses.agg(F.min("at_tick"), F.max("at_tick")).first()
@@ -55,9 +59,9 @@ def fetch_requested(sources: Sources, station_type: str, pairs: DataFrame) -> Da
     if station_type == SOUNDING:
         units = sources.level_parameter.select("level_parameter_id", F.col("unit_name").alias("level_unit"))
         values = values.join(F.broadcast(units), "level_parameter_id").withColumn("level_type", F.col("level_parameter_id") + 1000)
-        hours = F.sequence(floor_hour(minus_seconds(F.col("obs_time"), BAND_S)), floor_hour(plus_seconds(F.col("obs_time"), BAND_S)), F.expr("INTERVAL 1 HOUR"))
-        by_hour = checked_broadcast(addresses.withColumn("hour", F.explode(hours)), addresses, max_rows=200_000)
-        found = values.withColumn("hour", floor_hour(F.col("time_tick"))).join(by_hour, ["observation_master_id", "hour"])
+        spans = F.sequence(_span(minus_seconds(F.col("obs_time"), BAND_S)), _span(plus_seconds(F.col("obs_time"), BAND_S)))
+        by_span = checked_broadcast(addresses.withColumn("span", F.explode(spans)), addresses, max_rows=100_000)
+        found = values.withColumn("span", _span(F.col("time_tick"))).join(by_span, ["observation_master_id", "span"])
         found = found.filter(F.abs(seconds_between(F.col("at_tick"), F.col("time_tick"))) <= BAND_S)
     else:
         if station_type != SHIP:

@@ -29,6 +29,9 @@ from obsframe.sources.user_files import UserFiles
 #: What one computed answer belongs to.
 ANSWER = ["rule_file_id", "station_type", "station_key", "obs_time"]
 
+#: Asked answers and listed stations are wide rows and grow with users and their lists: beyond this many they are joined by shuffle.
+FEW_ROWS = 200_000
+
 
 def _asked(stations: DataFrame, requests: DataFrame) -> DataFrame:
     """Distinct answers (``ANSWER``) that all requests need."""
@@ -50,14 +53,14 @@ def _ruled_values(sources: Sources, asked: DataFrame, rules: DataFrame, kinds: d
     values = parts[0]
     for part in parts[1:]:
         values = values.unionByName(part)
-    found = with_deltas(values).join(checked_broadcast(asked), ["station_type", "station_key", "obs_time"])
+    found = with_deltas(values).join(checked_broadcast(asked, max_rows=FEW_ROWS), ["station_type", "station_key", "obs_time"])
     found = found.join(checked_broadcast(index_rules(rules), rules), ["rule_file_id", "parameter_id"])
     return found.withColumns({"matches": matching_rules(), "display_value": converted_value(F.col("value"), F.col("unit"))})
 
 
 def _answers(requests: DataFrame, stations: DataFrame, computed: DataFrame) -> DataFrame:
     """One row per request and station of its list, with what was computed for it, if anything."""
-    rows = requests.join(checked_broadcast(stations), "list_id")
+    rows = requests.join(checked_broadcast(stations, max_rows=FEW_ROWS), "list_id")
     return rows.join(computed, ANSWER, "left").withColumn("has_data", F.col("n_values").isNotNull())
 
 

@@ -9,6 +9,7 @@ import re
 import pytest
 
 from obsframe.functions.timefuncs import TimeGrid
+from obsframe.operators.joins import checked_broadcast
 from obsframe.operators.stations import ICAO, SHIP, WMO
 from obsframe.plans import rulesets, snapshot_jobs, sounding_jobs
 from obsframe.plans.defaults import hourly_span
@@ -99,3 +100,9 @@ def test_beyond_the_broadcast_bound_joins_shuffle_with_the_same_result(spark, sf
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert "SortMergeJoin" in text
     assert shuffled == broadcast
+
+
+def test_a_side_beyond_its_bound_is_not_broadcast_for_looking_small(spark):
+    side = spark.range(10).selectExpr("id", "explode(sequence(1, 1000)) AS hour")
+    text = plan_text(spark.range(100).join(checked_broadcast(side, max_rows=5000), "id"))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
