@@ -11,9 +11,11 @@ import pytest
 from obsframe.functions.timefuncs import TimeGrid
 from obsframe.operators.joins import checked_broadcast
 from obsframe.operators.stations import ICAO, SHIP, WMO
-from obsframe.plans import rulesets, snapshot_jobs, sounding_jobs
+from obsframe.plans import rulesets, snapshot_jobs, sounding_jobs, tables
 from obsframe.plans.defaults import hourly_span
+from obsframe.plans.operator_jobs import normalized_observation_table
 from obsframe.plans.surface import surface_snapshot
+from obsframe.plans.tables import write_by_date
 from obsframe.sources.store import Sources
 
 
@@ -106,3 +108,11 @@ def test_a_side_beyond_its_bound_is_not_broadcast_for_looking_small(spark):
     side = spark.range(10).selectExpr("id", "explode(sequence(1, 1000)) AS hour")
     text = plan_text(spark.range(100).join(checked_broadcast(side, max_rows=5000), "id"))
     assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
+def test_values_are_gathered_by_date_before_lookups_widen_them(spark, sf_small, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(tables, "write_by_date", lambda df, path, **how: written.append(df) or write_by_date(df, path, **how))
+    normalized_observation_table(spark, sf_small, str(tmp_path / "table"))
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RebalancePartitions") == 3 and plan.index("Join") < plan.index("RebalancePartitions")
