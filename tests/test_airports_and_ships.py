@@ -16,6 +16,7 @@ from obsframe.plans.sounding_jobs import levels_by_height
 from obsframe.plans.surface import surface_snapshot
 from obsframe.sources.store import Sources
 from tests.compare import duckdb_over, rows_of, sql_rows
+from tests.tiny_store import tiny_sources
 
 TIMES = {ICAO: TimeGrid.of("2025-02-01 00:20:00", "2025-02-02 23:50:00", 1800), SHIP: TimeGrid.of("2025-02-01", "2025-02-02 23:00:00")}
 
@@ -88,9 +89,9 @@ def test_winds_by_height_stand_beside_isobaric_levels(spark, odd_dir):
     assert rows_of(got.withColumn("levels", plain)) == sql_rows(duckdb_over(odd_dir), sql)
 
 
-def test_skeleton_joins_nothing_per_station_and_time(spark, sources):
+def test_skeleton_joins_nothing_per_station_and_time(spark):
     """Rows of a grid are made from small tables, so Spark takes them for small and would broadcast all of them."""
-    rules = rulesets.SURFACE
+    sources, rules = tiny_sources(spark), rulesets.SURFACE
     stored = surface_snapshot(sources, rules, TIMES[SHIP], (SHIP,)).filter("has_data")
     plan = placed_skeleton(sources, stored, rules, TIMES)._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if " Join " in line or line.startswith("Join ")]
