@@ -4,9 +4,11 @@ An exact similarity join in the manner of prefix filtering. All sets are read
 in one order, rare and long shingles first; two sets can only be similar if they
 share several shingles among their first ones. The lists of sets behind those
 shingles are searched in blocks sorted by position, and blocks whose positions
-already rule out a link are skipped. Within a list, a set that is close to an
-earlier one takes over its group: only pairs that would join two groups are
-looked at. Pairs that meet in too few lists are dropped before any set is read.
+already rule out a link are skipped. Sets that meet possible partners in too few
+lists are dropped; those left carry sketches long enough to tell unlike texts with
+a common passage apart. Within a list, a set that is close to an earlier one takes
+over its group: only pairs that would join two groups are looked at. Pairs that
+meet in too few lists are dropped before any set is read.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ RANKS = (0.25, 0.5, 0.75, 0.9, 0.97, 0.99, 0.997)
 BLOCK = 512
 #: Lists up to this length are compared many at a time.
 SHORT = 4
+#: Pairs whose long sketches are compared at once.
+TOGETHER = 1 << 14
 
 SKETCH_BITS = 2048
 
@@ -170,33 +174,41 @@ def _shared(rows: Columns) -> Columns:
     return {name: values[shared] for name, values in rows.items()}
 
 
-def _shared_and_pairs(like: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Shared postings, and the spanning pairs among them while each set is a group of its own.
+def _accompanied(like: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Postings of the sets that may link with another set of the same list.
 
-    A row is one or the other and has nulls in the other's columns, so that both
-    come out of one pass over the sorted lists.
+    ``needs`` is in how many lists a set has to be among them, if it links with
+    any set at all.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_lists(batches, "token"):
             shared = _shared(rows)
-            pairs = _pairs(shared | {"group": shared["digest"]}, like, spanning=True)
-            columns = {name: pa.array(values) for name, values in shared.items()}
-            for mine, others in ((columns, pairs), (pairs, columns)):
-                size = len(next(iter(mine.values())))
-                filled = mine | {name: pa.nulls(size, values.type) for name, values in others.items()}
-                yield pa.RecordBatch.from_pydict({name: filled[name] for name in (*columns, *pairs)})
+            kept = np.unique(np.concatenate(_near(shared | {"group": shared["digest"]}, like, spanning=True)))
+            found = {name: values[kept] for name, values in shared.items()}
+            smallest = -(-like.percent * found["n"].astype(np.int64) // 100)  # set that one of size n links to
+            yield pa.RecordBatch.from_pydict({**{name: pa.array(values) for name, values in found.items()}, "needs": pa.array(like.meetings(smallest).astype(np.int32))})
 
     return search
 
 
 def _may_link(rows: Columns, a: np.ndarray, b: np.ndarray, like: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """Whether position, size and sketch allow rows a and b to link, and how far apart the sketches are."""
+    """Whether position, size and short sketch allow rows a and b to link, and how far apart the sketches are."""
     apart = sum(np.bitwise_count((rows[bits][a] ^ rows[bits][b]).view(np.uint64)).astype(np.int64) for bits in ("bits0", "bits1"))
     least = np.maximum(np.maximum(apart, rows["place"][a] + rows["place"][b]), np.abs(rows["n"][a] - rows["n"][b]))
     return like.may_link(least, rows["n"][a] + rows["n"][b]) & (rows["group"][a] != rows["group"][b]), apart
 
 
+def _by_sketch(rows: Columns, a: np.ndarray, b: np.ndarray, apart: np.ndarray, like: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the row pairs (a, b), those that long sketches allow to link, if the rows have any."""
+    if "sketch" not in rows or not len(a):
+        return a, b, apart
+    cuts = range(0, len(a), TOGETHER)
+    apart = np.concatenate([np.bitwise_count(rows["sketch"][a[i : i + TOGETHER]] ^ rows["sketch"][b[i : i + TOGETHER]]).sum(axis=1, dtype=np.int64) for i in cuts])
+    near = like.may_link(apart, rows["n"][a] + rows["n"][b])
+    return a[near], b[near], apart[near]
+
+
 def _long_list(rows: Columns, like: Similarity, spanning: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     order = np.argsort(rows["place"], kind="stable")
     rows = {name: values[order] for name, values in rows.items()}
@@ -211,36 +223,42 @@ def _long_list(rows: Columns, like: Similarity, spanning: bool) -> Iterator[tupl
                 continue
             possible, apart = _may_link(rows, a, b, like)
             x, y = np.nonzero(possible & (a < b))
+            x, y, apart = _by_sketch(rows, x + i, y + j, apart[x, y], like)
             if not spanning:
-                yield order[x + i], order[y + j]
+                yield order[x], order[y]
                 continue
-            nearest = np.argsort(apart[x, y], kind="stable")
-            for p, q in zip((x[nearest] + i).tolist(), (y[nearest] + j).tolist()):
+            nearest = np.argsort(apart, kind="stable")
+            for p, q in zip(x[nearest].tolist(), y[nearest].tolist()):
                 if group[p] != group[q]:
                     group[group == group[q]] = group[p]
                     yield order[p : p + 1], order[q : q + 1]
 
 
-def _pairs(rows: Columns, like: Similarity, spanning: bool) -> dict[str, pa.Array]:
-    """Pairs of sets from different groups that share a token and may link, with how many they share and must share.
+def _near(rows: Columns, like: Similarity, spanning: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows from different groups that share a token and may link, once for each token.
 
     With ``spanning``, a pair of a longer list joins its groups at once, the
     closest pairs first, so a list of m sets gives fewer than m pairs.
     """
-    rows = {name: values.astype(np.int64) for name, values in rows.items()}
+    rows = {name: values if name == "sketch" else values.astype(np.int64) for name, values in rows.items()}
     edges = np.flatnonzero(np.concatenate([[True], np.diff(rows["token"]) != 0, [True]])) if len(rows["token"]) else np.zeros(1, np.int64)
     sizes = np.diff(edges)
     in_short = np.repeat(sizes <= SHORT, sizes)
     pairs = []
     for gap in range(1, SHORT):
         a = np.flatnonzero(in_short[:-gap] & (rows["token"][gap:] == rows["token"][:-gap]))
-        a = a[_may_link(rows, a, a + gap, like)[0]]
-        pairs.append((a, a + gap))
+        possible, apart = _may_link(rows, a, a + gap, like)
+        pairs.append(_by_sketch(rows, a[possible], a[possible] + gap, apart[possible], like)[:2])
     for k in np.flatnonzero(sizes > SHORT):
         one = slice(edges[k], edges[k + 1])
         pairs += [(a + edges[k], b + edges[k]) for a, b in _long_list({n: v[one] for n, v in rows.items()}, like, spanning)]
-    a, b = (np.concatenate(side) for side in zip(*pairs))
-    least = like.meetings(np.minimum(rows["n"][a], rows["n"][b]))
+    return tuple(np.concatenate(side) for side in zip(*pairs))
+
+
+def _pairs(rows: Columns, like: Similarity, spanning: bool) -> dict[str, pa.Array]:
+    """The pairs of ``_near`` by digest, each once, with how many tokens they share and must share."""
+    a, b = _near(rows, like, spanning)
+    least = like.meetings(np.minimum(rows["n"][a], rows["n"][b]).astype(np.int64))
     ends = np.sort([rows["digest"][a], rows["digest"][b]], axis=0)
     order = np.lexsort(ends[::-1])
     ends, least = ends[:, order], least[order]
@@ -249,12 +267,13 @@ def _pairs(rows: Columns, like: Similarity, spanning: bool) -> dict[str, pa.Arra
     return {"a": pa.array(ends[0, new]), "b": pa.array(ends[1, new]), "shared": pa.array(shared), "least": pa.array(least[new])}
 
 
-def _candidates(like: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """All pairs that may link between the groups in lists of postings."""
+def _candidates(like: Similarity, spanning: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs that may link between the groups in lists of postings with long sketches."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_lists(batches, "token"):
-            yield pa.RecordBatch.from_pydict(_pairs(rows, like, spanning=False))
+            sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(-1, SKETCH_BITS // 64)
+            yield pa.RecordBatch.from_pydict(_pairs(rows | {"sketch": sketch}, like, spanning))
 
     return search
 
@@ -269,7 +288,7 @@ def _meeting(pairs: DataFrame) -> DataFrame:
 
 
 def _sketches(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Set size, and ``SKETCH_BITS`` bits, each the parity of the shingles that fall on it.
+    """``SKETCH_BITS`` bits for each set, each the parity of the shingles that fall on it.
 
     Two sketches never differ in more bits than their sets in elements.
     """
@@ -279,8 +298,8 @@ def _sketches(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             for rows in words.slices(batch):
                 sets = shingle_sets(rows, size)
                 parity = [np.bincount(((s >> np.uint64(20)) % SKETCH_BITS).astype(np.int64), minlength=SKETCH_BITS) % 2 for s in sets]
-                bits = pa.array([np.packbits(p.astype(np.uint8)).view(np.int64) for p in parity], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([rows.column("digest"), pa.array(list(map(len, sets)), pa.int32()), bits], ["digest", "n", "sketch"])
+                bits = pa.array([np.packbits(p.astype(np.uint8)).tobytes() for p in parity], pa.binary())
+                yield pa.RecordBatch.from_arrays([rows.column("digest"), bits], ["digest", "sketch"])
 
     return sketch
 
@@ -304,20 +323,13 @@ def _both_ends(pairs: DataFrame, about: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame:
-    """The pairs whose sets really have enough in common.
-
-    ``texts`` has a text for each digest. Sketches spare most other pairs the
-    comparison of whole sets.
-    """
-    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, n: s + n)
-    sketched = _both_ends(pairs, texts.mapInArrow(_sketches(like.words), "digest long, n int, sketch array<long>"))
-    near = sketched.where(apart * (100 + like.percent) <= (F.col("n_a") + F.col("n_b")) * (100 - like.percent))
-    near = tables.stored(near.select("a", "b"), "near-pairs")
-    ends = near.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+    """The pairs whose sets really have enough in common; ``texts`` has a text for each digest."""
+    pairs = tables.stored(pairs, "near-pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
     sets = texts.join(ends, "digest", "left_semi").mapInArrow(_sets(like.words), "digest long, shingles array<long>")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     enough = common * 100 >= (F.size("shingles_a") + F.size("shingles_b") - common) * like.percent
-    return _both_ends(near, sets).where(enough).select("a", "b")
+    return _both_ends(pairs, sets).where(enough).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
@@ -334,19 +346,20 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataF
     summaries = tables.stored(docs.mapInArrow(_summaries(like.words), f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, digest long"), "shingle-sets")
     ranks = spark.sparkContext.broadcast(_counter_ranks(docs, like.words))
     postings = docs.mapInArrow(_postings(ranks, like), POSTING)
-    searched = tables.stored(_by_token(postings).mapInArrow(_shared_and_pairs(like), f"{POSTING}, {PAIR}"), "shared-shingles")
-    shared = searched.where("token is not null").drop("a", "b", "shared", "least")
+    met = tables.stored(_by_token(postings).mapInArrow(_accompanied(like), f"{POSTING}, needs int"), "shared-shingles")
 
-    first = tables.stored(_meeting(searched.where("a is not null")), "pairs")
-    # No set was in a group yet, so whatever may link at all is in one of these pairs.
-    wanted = first.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    source = summaries.join(wanted, "digest").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    possible = met.groupBy("digest").agg(F.count("*").alias("met"), F.max("needs").alias("needs")).where("met >= needs").select("digest")
+    source = summaries.join(possible, "digest").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     texts = tables.stored(docs.join(source, "doc_id").select("digest", "text"), "candidate-texts")
-    tried = first.where("often").select("a", "b")
+    sketches = tables.stored(texts.mapInArrow(_sketches(like.words), "digest long, sketch binary"), "set-sketches")
+    lists = met.drop("needs").join(sketches, "digest")
+
+    each = lists.withColumn("group", F.col("digest"))
+    tried = tables.stored(_meeting(_by_token(each).mapInArrow(_candidates(like, spanning=True), PAIR)).where("often").select("a", "b"), "pairs")
     links = tables.stored(_verified(tried, texts, like), "set-links")
     groups = components(links).withColumnRenamed("node", "digest").withColumnRenamed("component", "found")
-    regrouped = shared.join(groups, "digest", "left").withColumn("group", F.coalesce("found", "digest")).drop("found")
-    second = _meeting(_by_token(regrouped).mapInArrow(_candidates(like), PAIR)).where("often").select("a", "b").join(tried, ["a", "b"], "left_anti")
+    regrouped = lists.join(groups, "digest", "left").withColumn("group", F.coalesce("found", "digest")).drop("found")
+    second = _meeting(_by_token(regrouped).mapInArrow(_candidates(like, spanning=False), PAIR)).where("often").select("a", "b").join(tried, ["a", "b"], "left_anti")
     links = links.union(_verified(second, texts, like))
 
     least = summaries.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("least_id"))

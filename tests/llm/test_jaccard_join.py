@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from obsframe.llm.components import components
-from obsframe.llm.jaccard_join import Similarity, _pairs, keep_one_of_each, similar_documents
+from obsframe.llm.jaccard_join import COUNTERS, Similarity, _candidates, _pairs, _postings, _sketches, keep_one_of_each, similar_documents
 
 
 def shingles(text, size):
@@ -70,6 +72,24 @@ def test_large_sets_meet_behind_many_small_ones(spanning):
     assert (0, small + 1) in zip(found["a"].to_pylist(), found["b"].to_pylist())
 
 
+def test_unlike_long_texts_with_a_common_passage_make_no_pairs():
+    rng, like, count = random.Random(3), Similarity(5, 80), 60
+    some = lambda length: " ".join(str(rng.randrange(10**6)) for _ in range(length))
+    passage = some(40)
+    texts = pa.RecordBatch.from_pydict({"text": [f"{passage} {some(1500)}" for _ in range(count)]})
+    ranks = SimpleNamespace(value=np.zeros(COUNTERS, np.uint8))
+    posted = pa.Table.from_batches(_postings(ranks, like)(iter([texts]))).to_pydict()
+    first = [posted["digest"].index(digest) for digest in dict.fromkeys(posted["digest"])]
+    rows = {name: np.array(values)[first] for name, values in posted.items()}
+    rows |= {"token": np.ones(count, np.int64), "group": rows["digest"]}
+    assert len(_pairs(rows, like, spanning=False)["a"]) > 10 * count  # short sketches tell few of them apart
+
+    named = texts.append_column("digest", pa.array(rows["digest"]))
+    sketches = pa.Table.from_batches(_sketches(like.words)(iter([named])))
+    lists = pa.RecordBatch.from_pydict({**{name: pa.array(values) for name, values in rows.items()}, "sketch": sketches.column("sketch").combine_chunks()})
+    assert [found.num_rows for found in _candidates(like, spanning=False)(iter([lists]))] == [0]
+
+
 def test_one_of_each_stays(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", 1), (2, "A b c d e f", 2), (3, None, 3), (4, "", 4)], "doc_id long, text string, n int")
     assert sorted(r.doc_id for r in keep_one_of_each(docs).collect()) == [1, 3, 4]
