@@ -2,9 +2,11 @@
 
 Equal strings lie in segments with the same anchor (see ``segments``). Copies
 of a whole segment go at once. Of different segments with a common anchor, each
-is read once; their windows are compared by rolling hashes in the order of
-their places, so every string's first place is known and stays. That happens in
-one task for each anchor, unless very many segments have it: their windows are
+is read once and cut again, by anchors nearly as long as the strings: what does
+not share one of those has no string in common. That leaves few windows, however
+many surroundings a passage has. They are compared by rolling hashes in the order
+of their places, so every string's first place is known and stays. That happens
+in one task for each anchor, unless very many segments have it: their windows are
 spread by hash, and the first place of each hash is found by aggregation.
 """
 
@@ -92,6 +94,8 @@ def _later_windows(segments: DataFrame, size: int) -> DataFrame:
 
 
 def _contents(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The bytes of the listed segments, named by document and first window."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, (text, segments) in enumerate(zip(batch.column("text"), batch.column("segments"))):
@@ -99,7 +103,7 @@ def _contents(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 first, count = (fields.field(n).to_numpy() for n in ("first", "windows"))
                 content = [raw[a : a + n + size - 1] for a, n in zip(first.tolist(), count.tolist())]
                 same = batch.column("doc_id").take(pa.array(np.full(len(first), row)))
-                yield pa.RecordBatch.from_arrays([same, pa.array(first), pa.array(count), fields.field("anchor"), fields.field("crowded"), pa.array(content, pa.binary())], ["doc_id", "first", "windows", "anchor", "crowded", "content"])
+                yield pa.RecordBatch.from_arrays([pa.StructArray.from_arrays([same, pa.array(first)], ["doc_id", "first"]), pa.array(content, pa.binary())], ["doc_id", "text"])
 
     return read
 
@@ -111,13 +115,20 @@ def later_spans(docs: DataFrame, size: int = 100) -> DataFrame:
     """
     kind = dict(docs.dtypes)["doc_id"]
     shared = shared_segments(docs, Cut(size, RUN, _byte_tokens))
-    lists = shared.where("mixed and leads").groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows", "anchor", (F.col("crowd") > TOGETHER).alias("crowded"))).alias("segments"))
-    contents = docs.select("doc_id", "text").join(lists, "doc_id").mapInArrow(_contents(size), f"doc_id {kind}, first int, windows smallint, anchor long, crowded boolean, content binary")
-    contents = tables.stored(contents, "segment-contents")
-    by_place = contents.where("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first")
+    lists = shared.where("mixed and leads").groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("segments"))
+    pieces = docs.select("doc_id", "text").join(lists, "doc_id").mapInArrow(_contents(size), f"doc_id struct<doc_id: {kind}, first: int>, text binary")
+    pieces = tables.stored(pieces, "segment-contents")
+    closer = shared_segments(pieces, Cut(size, size - (size - RUN) // 6, _byte_tokens))
+
+    place = (F.col("doc_id.first") + F.col("first")).alias("first")
+    content = F.substring("text", F.col("first") + 1, F.col("windows") + (size - 1)).alias("content")
+    parts = closer.where("mixed and leads").join(pieces, "doc_id").select("doc_id.doc_id", place, "windows", "anchor", (F.col("crowd") > TOGETHER).alias("crowded"), content)
+    parts = tables.stored(parts, "part-contents")
+    by_place = parts.where("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first")
     some = by_place.mapInArrow(_later_places(size), f"doc_id {kind}, first long, last long")
-    whole = shared.where("not leads").select("doc_id", F.col("first").cast("long"), (F.col("first") + F.col("windows") + (size - 1)).cast("long").alias("last"))
-    many = _later_windows(contents.where("crowded"), size)
+    many = _later_windows(parts.where("crowded"), size)
+    copies = shared.where("not leads").select("doc_id", "first", "windows").union(closer.where("not leads").select("doc_id.doc_id", place, "windows"))
+    whole = copies.select("doc_id", F.col("first").cast("long"), (F.col("first") + F.col("windows") + (size - 1)).cast("long").alias("last"))
     return whole.union(some).union(many).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 

@@ -100,8 +100,8 @@ class TextBlock:
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of all texts and their offsets; a null text has none."""
-    texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
+    """UTF-8 bytes of all texts, or parts of texts as binary, and their offsets; a null text has none."""
+    texts = pa.concat_arrays([texts.cast(pa.large_binary()).fill_null(b"")])
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)

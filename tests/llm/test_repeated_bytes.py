@@ -58,3 +58,21 @@ def test_no_task_compares_all_surroundings_of_a_passage(spark, monkeypatch):
     rows = [(i, some(70) + passage + some(70)) for i in range(most + 200)]
     got = count_later_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == plain(rows, 100)
+
+
+def test_surroundings_of_a_short_common_phrase_are_not_compared(spark, monkeypatch):
+    """A phrase shorter than the strings makes no two of them equal, however many texts have it."""
+    met, find = [], repeated_bytes._later_windows
+
+    def counted(segments, size):
+        met.append(segments.count())
+        return find(segments, size)
+
+    monkeypatch.setattr(repeated_bytes, "TOGETHER", 20)
+    monkeypatch.setattr(repeated_bytes, "_later_windows", counted)
+    rng = random.Random(6)
+    some = lambda length: "".join(rng.choice("abcdefgh ") for _ in range(length))
+    phrase = some(60)
+    rows = [(i, some(90) + phrase + some(90)) for i in range(200)]
+    got = count_later_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(r.n_removed for r in got) == 0 and met == [0]
