@@ -128,6 +128,9 @@ def later_spans(docs: DataFrame, size: int = 100) -> DataFrame:
     some = by_place.mapInArrow(_later_places(size), f"doc_id {kind}, first long, last long")
     many = _later_windows(parts.where("crowded"), size)
     copies = shared.where("not leads").select("doc_id", "first", "windows").union(closer.where("not leads").select("doc_id.doc_id", place, "windows"))
+    # Equal texts with the same doc_id have no order: each counts as a later copy of the other.
+    again = shared.where("mixed and leads and copies > 1").where(F.col("crowd") <= TOGETHER).groupBy("doc_id", "first", "windows", "digest").agg(F.count("*").alias("n"))
+    copies = copies.union(again.where("n > 1").select("doc_id", "first", "windows"))
     whole = copies.select("doc_id", F.col("first").cast("long"), (F.col("first") + F.col("windows") + (size - 1)).cast("long").alias("last"))
     return whole.union(some).union(many).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
