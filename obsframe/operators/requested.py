@@ -1,77 +1,57 @@
 """Fetching values for stations and times that are given as rows.
 
-The fetchers of ``observations`` answer an evenly spaced grid of times for a
-whole catalog. Requests ask for some stations at some times each, so here the
-asked pairs come first: they are turned into (series, tick) addresses, which
-are few, and the value table is read once, in the span of the asked ticks,
-against those addresses. What each station type may read is as there.
+The fetchers of ``observations`` answer an evenly spaced grid of times. Requests
+name their times one by one, so here the asked times, which are few beside the
+values, are joined to the value table first. What each station type may read
+is as there.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsframe.functions.geo import round2
-from obsframe.functions.timefuncs import floor_hour, minus_seconds, ntz, plus_seconds, seconds_between
+from obsframe.functions.timefuncs import TimeGrid, floor_hour, minus_seconds, ntz, plus_seconds, seconds_between
 from obsframe.operators.joins import checked_broadcast
-from obsframe.operators.observations import BAND_S, FETCHED, SOUNDING, canonical_rows, series_dimension, with_valid_to
-from obsframe.operators.resolve import icao_bridge, keep_valid_at_tick, land_bridge, serves_at, ship_bridge
-from obsframe.operators.stations import ICAO, SHIP, WMO
-from obsframe.session import stored
+from obsframe.operators.observations import BAND_S, FETCHED, SOUNDING, fetch, sounding_rows
+from obsframe.operators.stations import ICAO, SHIP
 from obsframe.sources.store import Sources
 
 
-def _addresses(sources: Sources, station_type: str, pairs: DataFrame) -> DataFrame:
-    """The series that serve each pair (station_key, obs_time), with the tick to read them at."""
-    if station_type == SHIP:
-        served = pairs.join(checked_broadcast(ship_bridge(sources.ship_sender), sources.ship_sender), "station_key").withColumnRenamed("sender_id", "provider_id")
-    else:
-        identity = sources.icao_station_identity if station_type == ICAO else sources.wmo_station_identity
-        bridge = icao_bridge(identity) if station_type == ICAO else land_bridge(identity)
-        served = pairs.join(checked_broadcast(bridge, identity), "station_key").filter(serves_at(F.col("obs_time"))).withColumnRenamed("position_id", "provider_id")
-    tick = plus_seconds(floor_hour(F.col("obs_time")), 3600) if station_type == ICAO else F.col("obs_time")
-    served = served.select("station_key", "obs_time", "provider_id", tick.alias("at_tick"))
-    if station_type in (WMO, ICAO):
-        served = keep_valid_at_tick(served, identity, "provider_id", "at_tick")
-    platform = {SHIP: "ship", SOUNDING: "aerosond"}.get(station_type, "stationary")
-    return served.join(checked_broadcast(series_dimension(sources, platform), sources.series_context), "provider_id")
-
-
 def _span(time: Column) -> Column:
     return F.floor(seconds_between(ntz("2000-01-01"), time) / (2 * BAND_S))
 
 
-def fetch_requested(sources: Sources, station_type: str, pairs: DataFrame) -> DataFrame:
-    """Canonical observations (``FETCHED``) of distinct pairs (station_key, obs_time) of one station type.
+def _with_times_around(values: DataFrame, times: DataFrame) -> DataFrame:
+    """One row per value and asked time (``obs_time``) within three hours of its tick, both bounds included.
 
-    ``SOUNDING`` reads the balloons of land stations with ticks within three
-    hours of the time, both bounds included; time is cut into spans as long as
-    that band, so each time is looked up in two of them.
+    Time is cut into spans as long as that band, so each time is looked up in two of them.
     """
-    addresses = stored(_addresses(sources, station_type, pairs), "addresses")
-    first, last = addresses.agg(F.min("at_tick"), F.max("at_tick")).first()
-    around = BAND_S if station_type == SOUNDING else 0
-    span = F.col("time_tick").between(minus_seconds(F.lit(first), around), plus_seconds(F.lit(last), around)) if first else F.lit(False)
+    spans = F.sequence(_span(minus_seconds(F.col("obs_time"), BAND_S)), _span(plus_seconds(F.col("obs_time"), BAND_S)))
+    by_span = times.withColumn("span", F.explode(spans)).groupBy("span").agg(F.collect_set("obs_time").alias("times"))
+    near = F.filter("times", lambda time: F.abs(seconds_between(time, F.col("time_tick"))) <= BAND_S)
+    found = values.withColumn("span", _span(F.col("time_tick"))).join(checked_broadcast(by_span, times), "span")
+    return found.withColumn("obs_time", F.explode(near)).drop("span", "times")
 
-    table = {SHIP: sources.ship_observation_value, SOUNDING: sources.aerosond_observation_value}.get(station_type, sources.stationary_observation_value)
-    values = with_valid_to(table.filter(span))
+
+def fetch_requested(sources: Sources, station_type: str, stations: DataFrame, times: DataFrame) -> DataFrame:
+    """Canonical observations (``FETCHED``) of ``stations`` (station_key) of one type at any of ``times`` (distinct obs_time).
+
+    For airports, times between the asked ones may come too. ``SOUNDING`` reads
+    the balloons of land stations with ticks within three hours of the time, with coordinates rounded
+    as those of ships are.
+    """
+    first, last = times.agg(F.min("obs_time"), F.max("obs_time")).first()
     if station_type == SOUNDING:
-        units = sources.level_parameter.select("level_parameter_id", F.col("unit_name").alias("level_unit"))
-        values = values.join(F.broadcast(units), "level_parameter_id").withColumn("level_type", F.col("level_parameter_id") + 1000)
-        spans = F.sequence(_span(minus_seconds(F.col("obs_time"), BAND_S)), _span(plus_seconds(F.col("obs_time"), BAND_S)))
-        by_span = checked_broadcast(addresses.withColumn("span", F.explode(spans)), addresses, max_rows=100_000)
-        found = values.withColumn("span", _span(F.col("time_tick"))).join(by_span, ["observation_master_id", "span"])
-        found = found.filter(F.abs(seconds_between(F.col("at_tick"), F.col("time_tick"))) <= BAND_S)
-    else:
-        if station_type != SHIP:
-            values = values.filter("real_time_store").drop("real_time_store")
-        found = values.withColumn("at_tick", F.col("time_tick")).join(checked_broadcast(addresses), ["observation_master_id", "at_tick"])
-    if station_type == ICAO:
-        found = found.filter(F.col("valid_to") == F.col("obs_time"))
-    own_place = station_type in (SHIP, SOUNDING)
-    found = found.withColumns({
-        **{c: round2(F.col(c)) if own_place else F.lit(None).cast("double") for c in ("lat", "lon")},
-        "ref_time": F.col("valid_to") if station_type in (SHIP, ICAO) else F.col("obs_time"),
-    })
-    return canonical_rows(found, WMO if station_type == SOUNDING else station_type).select(*FETCHED)
+        band = F.col("time_tick").between(minus_seconds(F.lit(first), BAND_S), plus_seconds(F.lit(last), BAND_S)) if first else F.lit(False)
+        found = sounding_rows(sources, _with_times_around(sources.aerosond_observation_value.filter(band), times), stations)
+        return found.withColumns({place: round2(F.col(place)) for place in ("lat", "lon")}).select(*FETCHED)
+    table = "ship_observation_value" if station_type == SHIP else "stationary_observation_value"
+    tick = plus_seconds(floor_hour(F.col("obs_time")), 3600) if station_type == ICAO else F.col("obs_time")
+    ticks = times.select(tick.alias("time_tick")).distinct()
+    asked = getattr(sources, table).join(checked_broadcast(ticks, times), "time_tick", "left_semi")
+    seconds = TimeGrid(first, last + timedelta(seconds=1), 1) if first else TimeGrid.single(datetime(2000, 1, 1))
+    return fetch(sources.replace(**{table: asked}), station_type, seconds, stations).select(*FETCHED)

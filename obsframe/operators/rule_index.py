@@ -40,7 +40,7 @@ def with_deltas(obs: DataFrame, since: str = "ref_time") -> DataFrame:
     return obs.withColumns({f"{end}_delta_s": seconds_between(F.col(since), F.col(end)) for end in ("valid_from", "valid_to")})
 
 
-def matching_rules(rules: str = "rules") -> Column:
+def matching_rules(rules: Column | str = "rules") -> Column:
     """Those of a row's indexed rules that the row matches, in order."""
 
     def matches(rule: Column) -> Column:

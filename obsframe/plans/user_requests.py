@@ -7,6 +7,9 @@ it, so asking again for what someone else asked for costs only the answer.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,42 +29,64 @@ from obsframe.session import stored
 from obsframe.sources.store import Sources
 from obsframe.sources.user_files import UserFiles
 
+#: What is computed together: a station's values of one day. All later steps keep to it, so values travel once.
+STATION_DAY = ["station_type", "station_key", "day"]
+
 #: What one computed answer belongs to.
-ANSWER = ["rule_file_id", "station_type", "station_key", "obs_time"]
+ANSWER = [*STATION_DAY, "obs_time", "rule_file_id"]
 
-#: Asked answers and listed stations are wide rows and grow with users and their lists: beyond this many they are joined by shuffle.
+#: Listed stations are wide rows and grow with users and their lists: beyond this many they are joined by shuffle.
 FEW_ROWS = 200_000
 
 
-def _asked(stations: DataFrame, requests: DataFrame) -> DataFrame:
-    """Distinct answers (``ANSWER``) that all requests need."""
-    distinct = requests.select("list_id", "rule_file_id", "obs_time").distinct()
-    members = stations.filter(F.col("station_key").isNotNull()).select("list_id", "station_type", "station_key").distinct()
-    return distinct.join(members, "list_id").select(*ANSWER).distinct()
+def _with_day(df: DataFrame) -> DataFrame:
+    return df.withColumn("day", F.to_date("obs_time"))
 
 
-def _ruled_values(sources: Sources, asked: DataFrame, rules: DataFrame, kinds: dict[str, str]) -> DataFrame:
-    """Values of all answers whose parameter their rule file names, with the ``matches`` among its rules.
+def _ruled_values(sources: Sources, requests: DataFrame, stations: DataFrame, rules: DataFrame, kinds: dict[str, str], fed: Callable[[Column], Column]) -> DataFrame:
+    """Values of all answers whose parameter their rule file names, with what they feed: ``fed`` of the rules that they match.
 
-    ``kinds`` names, for each station type, what is fetched for it. A value is
-    fetched once, however many rule files ask for it.
+    ``kinds`` names, for each station type, what is fetched for it. Whether
+    anyone asked for a station at a time is decided beside the value, from the
+    lists that have the station and those asked for at the time: pairs of
+    stations and times would be far more than there are values. Rules are matched
+    there too, since what they test is most of a row. So a value is sent once,
+    without that, however many rule files ask for it. The result is partitioned
+    by ``STATION_DAY``.
     """
-    parts = []
-    for station_type, kind in kinds.items():
-        pairs = asked.filter(F.col("station_type") == station_type).select("station_key", "obs_time").distinct()
-        parts.append(fetch_requested(sources, kind, pairs))
-    values = parts[0]
-    for part in parts[1:]:
-        values = values.unionByName(part)
-    found = with_deltas(values).join(checked_broadcast(asked, max_rows=FEW_ROWS), ["station_type", "station_key", "obs_time"])
-    found = found.join(checked_broadcast(index_rules(rules), rules), ["rule_file_id", "parameter_id"])
-    return found.withColumns({"matches": matching_rules(), "display_value": converted_value(F.col("value"), F.col("unit"))})
+    listed = stations.filter(F.col("station_key").isNotNull()).groupBy("station_type", "station_key").agg(F.collect_set("list_id").alias("lists"))
+    times = requests.select("obs_time").distinct()
+    parts = [fetch_requested(sources, kind, listed.filter(F.col("station_type") == station_type), times) for station_type, kind in kinds.items()]
+    values = reduce(DataFrame.unionByName, parts)
+
+    by_file = requests.groupBy("obs_time", "rule_file_id").agg(F.collect_set("list_id").alias("lists"))
+    asked = by_file.groupBy("obs_time").agg(F.collect_list(F.struct("rule_file_id", "lists")).alias("asked"))
+    found = values.join(checked_broadcast(listed, stations, max_rows=FEW_ROWS), ["station_type", "station_key"]).join(checked_broadcast(asked, requests), "obs_time")
+    askers = F.filter("asked", lambda file: F.arrays_overlap(file["lists"], F.col("lists")))
+    found = found.withColumn("rule_file_ids", askers["rule_file_id"]).filter(F.size("rule_file_ids") > 0).drop("asked", "lists")
+
+    by_parameter = index_rules(rules).groupBy("parameter_id").agg(F.map_from_entries(F.collect_list(F.struct("rule_file_id", "rules"))).alias("files"))
+    found = with_deltas(found).join(checked_broadcast(by_parameter, rules), "parameter_id")
+    naming = F.filter("rule_file_ids", lambda file: F.map_contains_key("files", file))
+    ruled = F.transform(naming, lambda file: F.struct(file.alias("rule_file_id"), fed(matching_rules(F.try_element_at("files", file))).alias("fed")))
+    found = found.withColumn("ruled", ruled).filter(F.size("ruled") > 0)
+    found = _with_day(found).repartition(*STATION_DAY).withColumn("display_value", converted_value(F.col("value"), F.col("unit")))
+    return found.drop("rule_file_ids", "files").select("*", F.inline("ruled"))
 
 
 def _answers(requests: DataFrame, stations: DataFrame, computed: DataFrame) -> DataFrame:
-    """One row per request and station of its list, with what was computed for it, if anything."""
-    rows = requests.join(checked_broadcast(stations, max_rows=FEW_ROWS), "list_id")
-    return rows.join(computed, ANSWER, "left").withColumn("has_data", F.col("n_values").isNotNull())
+    """One row per request and station of its list, with the ``answer`` computed for it (``ANSWER``, answer), if any.
+
+    A station's answers of a day meet the station once for each list and day
+    that are asked for. Only then come the requests, which are narrow rows: what
+    is returned grows with requests times stations, but is not sent anywhere.
+    """
+    answers = computed.groupBy(*STATION_DAY).agg(F.map_from_entries(F.collect_list(F.struct(F.struct("rule_file_id", "obs_time"), "answer"))).alias("answers"))
+    requests = _with_day(requests)
+    days = requests.select("list_id", "day").distinct()
+    rows = stations.join(checked_broadcast(days, requests), "list_id").join(answers.hint("merge"), STATION_DAY, "left")
+    rows = rows.join(checked_broadcast(requests), ["list_id", "day"])
+    return rows.withColumn("answer", F.try_element_at("answers", F.struct("rule_file_id", "obs_time"))).withColumn("has_data", F.col("answer").isNotNull())
 
 
 def plot_lines(sources: Sources, files: UserFiles) -> DataFrame:
@@ -74,35 +99,32 @@ def plot_lines(sources: Sources, files: UserFiles) -> DataFrame:
     their first value was taken, all others where the list has them.
     """
     stations, rules = stored(files.stations(), "stations"), stored(files.rules(), "rules")
-    asked = stored(_asked(stations, files.plot_request), "asked")
-    values = _ruled_values(sources, asked, rules, {WMO: WMO, ICAO: ICAO, SHIP: SHIP})
+    values = _ruled_values(sources, files.plot_request, stations, rules, {WMO: WMO, ICAO: ICAO, SHIP: SHIP}, lambda matches: F.get(matches, F.lit(0))["position"])
 
     newest = F.struct("data_version", "valid_to", "observation_master_id", "value", "display_value")
-    cells = values.withColumn("position", F.get("matches", F.lit(0))["position"]).groupBy(*ANSWER, "position").agg(
+    cells = values.withColumnRenamed("fed", "position").groupBy(*ANSWER, "position").agg(
         F.max(F.when(F.col("value").isNotNull(), newest))["display_value"].alias("cell"),
         F.min(F.struct("data_version", "valid_to", "observation_master_id", "value", "lat", "lon")).alias("first"),
         F.min("valid_to").alias("earliest"),
-        F.count("*").alias("n"),
     )
-    computed = with_c_fixed1(cells, "cell", "text", MISSING_CELL).groupBy(*ANSWER).agg(
+    found = with_c_fixed1(cells, "cell", "text", MISSING_CELL).groupBy(*ANSWER).agg(
         F.map_from_entries(F.collect_list(F.when(F.col("position").isNotNull(), F.struct("position", "text")))).alias("texts"),
         F.min("first").alias("first"),
         F.min("earliest").alias("earliest"),
-        F.sum("n").alias("n_values"),
     )
     sizes = rules.groupBy("rule_file_id").agg(F.max("position").alias("n_rules"))
-    rows = _answers(files.plot_request, stations, computed).join(checked_broadcast(sizes), "rule_file_id", "left")
+    texts = F.transform(F.sequence(F.lit(1), F.col("n_rules")), lambda position: F.coalesce(F.try_element_at("texts", position), F.lit(MISSING_CELL)))
+    answer = F.struct("earliest", "first.lat", "first.lon", F.concat_ws("|", texts).alias("cells"))
+    computed = found.join(checked_broadcast(sizes, rules), "rule_file_id").select(*ANSWER, answer.alias("answer"))
 
-    texts = F.transform(
-        F.when(F.col("n_rules") > 0, F.sequence(F.lit(1), F.col("n_rules"))).otherwise(F.array().cast("array<int>")),
-        lambda position: F.coalesce(F.try_element_at("texts", position), F.lit(MISSING_CELL)),
-    )
-    at = F.coalesce("earliest", "obs_time")
+    no_cells = sizes.select("rule_file_id", F.concat_ws("|", F.array_repeat(F.lit(MISSING_CELL), F.col("n_rules"))).alias("no_cells"))
+    rows = _answers(files.plot_request.join(checked_broadcast(no_cells, rules), "rule_file_id", "left"), stations, computed)
+    at = F.coalesce("answer.earliest", "obs_time")
     is_ship = F.col("station_type") == SHIP
-    places = (F.coalesce(F.when(is_ship, F.col(f"first.{c}")).otherwise(F.col(c)), F.lit(0.0)) for c in ("lat", "lon"))
+    places = (F.coalesce(F.when(is_ship, F.col(f"answer.{c}")).otherwise(F.col(c)), F.lit(0.0)) for c in ("lat", "lon"))
     line = F.concat_ws(
         "|", F.coalesce("station_key", F.lit("")), F.date_format(at, "yyyy-MM-dd"), F.date_format(at, "HH:mm:ss"),
-        *(c_fixed6(place.cast("float").cast("double")) for place in places), texts,
+        *(c_fixed6(place.cast("float").cast("double")) for place in places), F.coalesce("answer.cells", "no_cells"),
     )
     return rows.select("request_id", "station_id", "station_type", "station_key", "has_data", line.alias("line"))
 
@@ -115,15 +137,15 @@ def requested_profiles(sources: Sources, files: UserFiles) -> DataFrame:
     stations without balloons have no levels.
     """
     stations, rules = stored(files.stations(), "stations"), stored(files.rules(), "rules")
-    asked = stored(_asked(stations, files.plot_request).filter(F.col("station_type") == WMO), "asked")
-    values = _ruled_values(sources, asked, rules, {WMO: SOUNDING})
-    levels = F.transform("matches", lambda rule: F.struct(
+    values = _ruled_values(sources, files.plot_request, stations, rules, {WMO: SOUNDING}, lambda matches: F.transform(matches, lambda rule: F.struct(rule["rule_order"], rule["name"])))
+    levels = F.transform("fed", lambda rule: F.struct(
         rule["rule_order"].alias("rule_order"), "level_from", "valid_to", F.col("display_value").alias("value"), "lat", "lon", rule["name"].alias("name"),
     ))
-    computed = values.groupBy(*ANSWER).agg(F.array_sort(F.flatten(F.collect_list(levels))).alias("levels"), F.count("*").alias("n_values"))
+    found = values.groupBy(*ANSWER).agg(F.array_sort(F.flatten(F.collect_list(levels))).alias("levels"))
     profile = F.transform("levels", lambda level: F.struct(*(level[name].alias(name) for name in LEVEL.names)))
-    return _answers(files.plot_request, stations, computed).select(
-        "request_id", "station_id", "station_type", "station_key", "has_data", F.coalesce(profile, F.array()).alias("levels")
+    rows = _answers(files.plot_request, stations, found.select(*ANSWER, F.struct(profile.alias("levels")).alias("answer")))
+    return rows.select(
+        "request_id", "station_id", "station_type", "station_key", "has_data", F.coalesce("answer.levels", F.array()).alias("levels")
     )
 
 

@@ -12,8 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from obsframe.plans.corrections import snapshot_corrections
-from obsframe.plans.user_requests import answered_plots, answered_soundings, rule_file_report, station_list_report
+from obsframe.plans.user_requests import answered_plots, answered_soundings, plot_lines, rule_file_report, station_list_report
+from obsframe.schemas import USER_SCHEMAS
+from obsframe.sources.user_files import UserFiles
 from tests.compare import rows_of
+from tests.tiny_store import T12, tiny_sources
 
 HOUR = dt.timedelta(hours=1)
 NOW = dt.datetime(2025, 3, 31, 23)
@@ -201,6 +204,35 @@ def test_plot_lines(spark, odd_dir, store):
     assert sorted(map(tuple, answered_plots(spark, odd_dir).collect())) == sorted(want)
 
 
+def shuffled_rows(node):
+    """Rows that all exchanges below a node of an executed plan have written."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if "QueryStage" in node.nodeName():
+        return shuffled_rows(node.plan())
+    written = node.metrics().get("shuffleRecordsWritten")
+    children = node.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(shuffled_rows(children.apply(i)) for i in range(children.size()))
+
+
+def test_plot_lines_send_fewer_rows_than_they_return(spark):
+    """Many requests for one long list: the list, the rules and the requests are made up for the test."""
+    lines = [(n, 1, f"1;{n};FIELD {n};60.0;10.0;5") for n in range(1, 101)]
+    rules = [(1, 1, "rule_order;name;parameter_id"), (2, 1, "1;temperature;1")]
+    requests = [(n, 1, 1, T12 + n % 6 * HOUR) for n in range(200)]
+    tables = {"station_list_line": lines, "parameter_rule_line": rules, "plot_request": requests}
+    files = UserFiles(**{name: spark.createDataFrame(rows, USER_SCHEMAS[name]) for name, rows in tables.items()})
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        answers = plot_lines(tiny_sources(spark), files)
+        rows = answers.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(rows) == 100 * 200 and {row.station_key for row in rows if row.has_data} == {"1001"}
+    assert shuffled_rows(answers._jdf.queryExecution().executedPlan()) < len(rows) / 4
+
+
 def test_requested_profiles(spark, odd_dir, store):
     want, lists, files = {}, store.lists(), store.rule_files()
     for request in store.rows("plot_request"):
